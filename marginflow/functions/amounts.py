@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginflow.functions.text import strip_ws
+from marginflow.functions.text import ident, strip_ws_sql
 
 AMOUNT = "decimal(18,6)"
 
@@ -20,24 +20,22 @@ _PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _COMMA_LAST = r",[^.]*$"
 
 
-def parse_amount(col: Column | str) -> Column:
-    """Read one text column as a number; anything unreadable gives 0.
+def parse_amount_sql(x: str) -> str:
+    """SQL text reading one text expression as a number; junk gives 0.
 
     NUL characters and every ``R$`` are removed and the text is trimmed.  With
-    both separators present, the later one is the decimal mark and the other is
-    dropped; a lone ``,`` is the decimal mark; a lone ``.`` is kept, so
+    both separators present, the later one is the decimal mark and the other
+    is dropped; a lone ``,`` is the decimal mark; a lone ``.`` is kept, so
     ``1.234`` is 1.234.  The result must then be a plain number.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    s = strip_ws(F.replace(F.regexp_replace(c, "\u0000", ""), F.lit("R$"), F.lit("")))
-    has_comma = F.instr(s, ",") > 0
-    has_dot = F.instr(s, ".") > 0
-    normalized = (
-        F.when(has_comma & has_dot & s.rlike(_COMMA_LAST),
-               F.translate(F.translate(s, ".", ""), ",", "."))
-        .when(has_comma & has_dot, F.translate(s, ",", ""))
-        .when(has_comma, F.translate(s, ",", "."))
-        .otherwise(s)
-    )
-    value = F.when(normalized.rlike(_PLAIN_NUMBER), normalized.try_cast(AMOUNT))
-    return F.coalesce(value, F.lit(0).cast(AMOUNT))
+    s = strip_ws_sql(f"replace(replace({x}, '\\u0000', ''), 'R$', '')")
+    # Comma last (or only commas): drop dots, comma becomes the point.
+    # Otherwise (dot last, or no comma): drop commas.
+    norm = f"(CASE WHEN {s} RLIKE r'{_COMMA_LAST}' THEN translate({s}, ',.', '.') ELSE translate({s}, ',', '') END)"
+    return (f"coalesce(CASE WHEN {norm} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({norm} AS {AMOUNT}) END, "
+            f"CAST(0 AS {AMOUNT}))")
+
+
+def parse_amount(col: str) -> Column:
+    """Read one text column as a number (see ``parse_amount_sql``)."""
+    return F.expr(parse_amount_sql(ident(col)))

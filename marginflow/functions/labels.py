@@ -1,88 +1,96 @@
 """Label expressions: product class, marketing channel, coupon family, Prime
-campaign flag and gift flag."""
+campaign flag, gift flag and cancellation flag."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginflow.functions.text import MISSING_TEXTS, strip_ws
+from marginflow.functions.text import MISSING_TEXTS, ident, sql_list, sql_str, strip_ws_sql
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def category_of(path: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+def category_sql(path: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """Product class of a category-id path such as ``/8/458/`` or ``8/458``.
 
-    Missing paths are 'Outros'; otherwise the path is wrapped in single slashes
-    and the first matching fragment list decides.
+    Missing paths are 'Outros'; otherwise the path is wrapped in single
+    slashes and the first matching fragment list decides.
     """
-    p = _c(path)
-    wrapped = F.concat(F.lit("/"), F.regexp_replace(p, r"^/+|/+$", ""), F.lit("/"))
+    wrapped = f"concat('/', regexp_replace({path}, r'^/+|/+$', ''), '/')"
 
     def any_of(fragments):
-        cond = F.lit(False)
-        for frag in fragments:
-            cond = cond | wrapped.contains(frag)
-        return cond
+        return " OR ".join(f"contains({wrapped}, {sql_str(f)})" for f in fragments)
 
-    return (
-        F.when(p.isNull() | p.isin("", *MISSING_TEXTS), F.lit(rules.other_label))
-        .when(any_of(rules.kit_paths), F.lit(rules.kit_label))
-        .when(any_of(rules.wholesale_paths), F.lit(rules.wholesale_label))
-        .when(any_of(rules.outlet_paths), F.lit(rules.outlet_label))
-        .otherwise(F.lit(rules.regular_label))
-    )
+    return (f"(CASE WHEN {path} IS NULL OR {path} IN ('', {sql_list(MISSING_TEXTS)}) "
+            f"THEN {sql_str(rules.other_label)} "
+            f"WHEN {any_of(rules.kit_paths)} THEN {sql_str(rules.kit_label)} "
+            f"WHEN {any_of(rules.wholesale_paths)} THEN {sql_str(rules.wholesale_label)} "
+            f"WHEN {any_of(rules.outlet_paths)} THEN {sql_str(rules.outlet_label)} "
+            f"ELSE {sql_str(rules.regular_label)} END)")
 
 
-def channel_of(source: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+def channel_sql(source: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """Marketing channel of a UTM source (or medium) value.
 
     Blanks and placeholders count as organic traffic; known spellings fold
     into channel names whatever their letter case; other values pass through
     trimmed with their case kept.
     """
-    s = strip_ws(_c(source))
-    lowered = F.lower(s)
-    expr = F.when(s.isNull() | s.isin(*rules.organic_values), F.lit(rules.organic_label))
-    for label, spellings in rules.channel_spellings:
-        expr = expr.when(lowered.isin(*spellings), F.lit(label))
-    return expr.otherwise(s)
+    s = strip_ws_sql(source)
+    whens = " ".join(f"WHEN lower({s}) IN ({sql_list(spellings)}) THEN {sql_str(label)}"
+                     for label, spellings in rules.channel_spellings)
+    return (f"(CASE WHEN {s} IS NULL OR {s} IN ({sql_list(rules.organic_values)}) "
+            f"THEN {sql_str(rules.organic_label)} {whens} ELSE {s} END)")
 
 
-def coupon_group_of(coupon: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+def coupon_group_sql(coupon: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """Coupon family: free shipping, BonifiQ percentages, product links, or the
     code itself in upper case; blanks give ''."""
-    s = strip_ws(_c(coupon))
-    upper = F.upper(s)
-    return (
-        F.when(s.isNull() | s.isin("", *MISSING_TEXTS), F.lit(""))
-        .when(upper.isin(*rules.free_shipping_coupons), F.lit(rules.free_shipping_group))
-        .when(s.rlike(r"(?i)^bonifiq[0-9]"),
-              F.concat(F.lit("BonifiQ "), F.regexp_extract(s, r"[0-9]+", 0), F.lit("%")))
-        .when(s.rlike(r"(?i)^produto[0-9]{4}-"), F.lit(rules.product_link_group))
-        .otherwise(upper)
-    )
-
-
-def is_prime_of(discount_names: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    s = strip_ws_sql(coupon)
+    return (f"(CASE WHEN {s} IS NULL OR {s} IN ('', {sql_list(MISSING_TEXTS)}) THEN '' "
+            f"WHEN upper({s}) IN ({sql_list(rules.free_shipping_coupons)}) "
+            f"THEN {sql_str(rules.free_shipping_group)} "
+            f"WHEN {s} RLIKE r'(?i)^bonifiq[0-9]' "
+            f"THEN concat('BonifiQ ', regexp_extract({s}, r'[0-9]+', 0), '%') "
+            f"WHEN {s} RLIKE r'(?i)^produto[0-9]{{4}}-' THEN {sql_str(rules.product_link_group)} "
+            f"ELSE upper({s}) END)")
+
+
+def is_prime_sql(discount_names: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """True when the order's promotion names mention the Prime campaign."""
-    names = _c(discount_names)
-    return F.coalesce(F.lower(names).contains(rules.prime_phrase.lower()), F.lit(False))
+    return f"coalesce(contains(lower({discount_names}), {sql_str(rules.prime_phrase.lower())}), false)"
 
 
-def is_gift_of(sku: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+def is_gift_sql(sku: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """True when the upper-cased product code contains a gift token."""
-    key = F.upper(F.coalesce(_c(sku), F.lit("")))
-    cond = F.lit(False)
-    for token in rules.gift_tokens:
-        cond = cond | key.contains(token)
-    return cond
+    key = f"upper(coalesce({sku}, ''))"
+    return "(" + " OR ".join(f"contains({key}, {sql_str(t)})" for t in rules.gift_tokens) + ")"
 
 
-def is_cancelled(status: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
+def is_cancelled_sql(status: str, rules: ShopRules = DEFAULT_RULES) -> str:
     """True when the status mentions a cancellation in any letter case."""
-    return F.coalesce(F.lower(_c(status)).contains(rules.cancel_token), F.lit(False))
+    return f"coalesce(contains(lower({status}), {sql_str(rules.cancel_token)}), false)"
+
+
+def category_of(path: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(category_sql(ident(path), rules))
+
+
+def channel_of(source: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(channel_sql(ident(source), rules))
+
+
+def coupon_group_of(coupon: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(coupon_group_sql(ident(coupon), rules))
+
+
+def is_prime_of(discount_names: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(is_prime_sql(ident(discount_names), rules))
+
+
+def is_gift_of(sku: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(is_gift_sql(ident(sku), rules))
+
+
+def is_cancelled(status: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    return F.expr(is_cancelled_sql(ident(status), rules))

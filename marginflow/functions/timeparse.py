@@ -9,88 +9,77 @@ Accepted forms (after trimming):
   day first when the first number exceeds 12.
 
 Anything else, and impossible dates, give a null instant, a null date and day 0.
-The result does not depend on the session time zone: the instant is built
-with an explicit zone and the local date from a zone-free wall-clock value.
+A regular expression checks the exact form; Spark's datetime parser then reads
+the text with an explicit zone (``Z`` is appended when none is written), so
+the instant does not depend on the session time zone, and fractions beyond
+microseconds are truncated.  The local date is the instant's civil date in
+the shop's zone, with historical offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from marginflow.functions.text import strip_ws
+from marginflow.functions.text import ident, sql_str, strip_ws_sql
 from marginflow.rules import DEFAULT_RULES
 
-_ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-        r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?)?"
+_ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+        r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
         r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-
-
-def _int(text: Column) -> Column:
-    return F.when(text != "", text.cast("int"))
-
-
-def created_parts(col: Column | str, zone: str = DEFAULT_RULES.local_zone) -> Column:
-    """Struct of the parsed creation time: ``created_ts`` (instant),
-    ``order_date`` (local date in ``zone``), ``day`` (its day of month, 0 when
-    unreadable) and ``utc_wall`` (the instant as a zone-free UTC wall time)."""
-    return _parts(col, zone)
-
-
-def _parts(col: Column | str, zone: str) -> Column:
-    s = strip_ws(F.col(col) if isinstance(col, str) else col)
-    iso = s.rlike(_ISO)
-    slash = s.rlike(_SLASH)
-
-    def iso_g(i):
-        return F.regexp_extract(s, _ISO, i)
-
-    def slash_g(i):
-        return F.regexp_extract(s, _SLASH, i)
-
-    first, second = _int(slash_g(1)), _int(slash_g(2))
-    year = F.when(iso, _int(iso_g(1))).when(slash, _int(slash_g(3)))
-    month = F.when(iso, _int(iso_g(2))).when(slash, F.when(first > 12, second).otherwise(first))
-    day = F.when(iso, _int(iso_g(3))).when(slash, F.when(first > 12, first).otherwise(second))
-    hour = F.coalesce(F.when(iso, _int(iso_g(4))).when(slash, _int(slash_g(4))), F.lit(0))
-    minute = F.coalesce(F.when(iso, _int(iso_g(5))).when(slash, _int(slash_g(5))), F.lit(0))
-    sec_text = F.when(iso, iso_g(6)).when(slash, slash_g(6))
-    sec_text = F.when(sec_text == "", F.lit("00")).otherwise(sec_text)
-    # The fraction is truncated (not rounded) to microseconds.
-    frac = F.when(iso, F.rpad(F.substring(iso_g(7), 1, 6), 6, "0")).otherwise(F.lit("000000"))
-    seconds = F.concat(sec_text, F.lit("."), frac).cast("decimal(16,6)")
-    zone_text = F.when(iso, iso_g(8)).otherwise(F.lit(""))
-    offset = F.when(zone_text.isin("", "Z"), F.lit("+00:00")).otherwise(zone_text)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.substring(offset, 2, 2).cast("int")
-    off_m = F.substring(offset, 5, 2).cast("int")
-
-    valid = (iso | slash) & (hour < 24) & (minute < 60) & (seconds < 60) & (off_h < 24) & (off_m < 60)
-    instant = F.when(valid, F.try_make_timestamp(year, month, day, hour, minute, seconds, offset))
-    wall = F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
-    utc_wall = wall - F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0))
-    local_date = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
-    local_date = F.when(instant.isNotNull(), local_date)
-    return F.struct(
-        instant.alias("created_ts"),
-        local_date.alias("order_date"),
-        F.coalesce(F.dayofmonth(local_date), F.lit(0)).alias("day"),
-        F.when(instant.isNotNull(), utc_wall).alias("utc_wall"),
-    )
+_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_ZONED = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+# Parser patterns; every text gets an explicit zone before parsing.
+_ISO_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm[:ss[.SSSSSSSSS]]]XXX"
+_MONTH_FIRST = "M/d/yyyy[ H:mm[:ss]]XXX"
+_DAY_FIRST = "d/M/yyyy[ H:mm[:ss]]XXX"
 
 
-def zoned_iso_parts(col: Column | str) -> Column:
-    """Like ``created_parts`` but only for ISO-8601 text that carries ``Z`` or an
-    offset; other text gives null fields (and day 0).
+def created_ts_sql(t: str, zoned_only: bool = False) -> str:
+    """SQL text of the instant of an already trimmed creation text ``t``.
 
-    Order documents' creation dates are read this way.
+    With ``zoned_only`` only ISO-8601 text that carries ``Z`` or an offset
+    is read (order documents' creation dates are read so).
     """
-    s = strip_ws(F.col(col) if isinstance(col, str) else col)
-    has_zone = s.rlike(_ISO) & s.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-    return _parts(F.when(has_zone, s), DEFAULT_RULES.local_zone)
+    zoned = f"{t} RLIKE r'{_ZONED}'"
+    with_zone = f"concat({t}, CASE WHEN {zoned} THEN '' ELSE 'Z' END)"
+    iso = f"try_to_timestamp({with_zone}, {sql_str(_ISO_FORMAT)})"
+    if zoned_only:
+        return f"(CASE WHEN {t} RLIKE r'{_ISO}' AND {zoned} THEN {iso} END)"
+    slash = (f"coalesce(try_to_timestamp(concat({t}, 'Z'), {sql_str(_MONTH_FIRST)}), "
+             f"try_to_timestamp(concat({t}, 'Z'), {sql_str(_DAY_FIRST)}))")
+    return f"(CASE WHEN {t} RLIKE r'{_ISO}' THEN {iso} WHEN {t} RLIKE r'{_SLASH}' THEN {slash} END)"
+
+
+def local_date_sql(ts: str, zone: str = DEFAULT_RULES.local_zone) -> str:
+    """The instant's civil date in ``zone`` (independent of the session zone)."""
+    return f"to_date(convert_timezone(current_timezone(), {sql_str(zone)}, {ts}))"
+
+
+def utc_wall_sql(ts: str) -> str:
+    """The instant as a zone-free UTC wall time."""
+    return f"convert_timezone(current_timezone(), 'UTC', {ts})"
 
 
-def utc_text(utc_wall: Column) -> Column:
-    """An instant's UTC wall time as ``yyyy-MM-dd HH:mm:ssZ`` (fraction dropped)."""
-    return F.concat(F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss"), F.lit("Z"))
+def utc_text_sql(ts: str) -> str:
+    """An instant as UTC text ``yyyy-MM-dd HH:mm:ssZ`` (fraction dropped)."""
+    return f"concat(date_format({utc_wall_sql(ts)}, 'yyyy-MM-dd HH:mm:ss'), 'Z')"
+
+
+def add_created_parts(df: DataFrame, source_sql: str, zone: str = DEFAULT_RULES.local_zone,
+                      zoned_only: bool = False, prefix: str = "") -> DataFrame:
+    """Add ``created_ts`` (instant), ``order_date`` (local date in ``zone``) and
+    ``day`` (its day of month, 0 when unreadable), each name with ``prefix``.
+
+    ``source_sql`` is the SQL text of the creation-time expression.
+    """
+    t = ident("__t_" + prefix)
+    ts = ident(prefix + "created_ts")
+    keep = [ident(c) for c in df.columns]
+    return (
+        df.selectExpr(*keep, f"{strip_ws_sql(source_sql)} AS {t}")
+        .selectExpr(*keep, f"{created_ts_sql(t, zoned_only)} AS {ts}")
+        .selectExpr(*keep, ts, f"{local_date_sql(ts, zone)} AS {ident(prefix + 'order_date')}")
+        .selectExpr(*keep, ts, ident(prefix + "order_date"),
+                    f"coalesce(dayofmonth({ident(prefix + 'order_date')}), 0) AS {ident(prefix + 'day')}")
+    )

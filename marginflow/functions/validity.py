@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginflow.functions.text import strip_ws
+from marginflow.functions.text import ident, sql_list, strip_ws_sql
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
 _RANGE = r"(?U)^([0-9]+)\s*[aà]\s*([0-9]+)"
@@ -27,33 +27,26 @@ _WHOLE = r"^[+-]?[0-9]+$"
 LAST_DAY = 31
 
 
-def validity_days(validity: Column | str, rules: ShopRules = DEFAULT_RULES) -> Column:
-    """``array<int>`` of the days of month (0..31) a validity text covers."""
-    v = strip_ws(F.col(validity) if isinstance(validity, str) else validity)
-    always = v.isNull() | v.isin(*rules.always_valid)
-    is_range = v.rlike(_RANGE)
-    lo = F.regexp_extract(v, _RANGE, 1).try_cast("bigint")
-    hi = F.regexp_extract(v, _RANGE, 2).try_cast("bigint")
-    is_pair = v.rlike(_PAIR)
-    first = F.regexp_extract(v, _PAIR, 1).try_cast("bigint")
-    second = F.regexp_extract(v, _PAIR, 2).try_cast("bigint")
-    has_bullet = F.instr(v, "•") > 0
-    bullet_days = F.transform(
-        F.filter(F.split(v, "•"), lambda part: strip_ws(part).rlike(_WHOLE)),
-        lambda part: strip_ws(part).try_cast("bigint"),
+def validity_days_sql(validity: str, rules: ShopRules = DEFAULT_RULES) -> str:
+    """SQL text of the ``array<int>`` of days (0..31) a validity text covers."""
+    v = strip_ws_sql(validity)
+    lo = f"try_cast(regexp_extract({v}, r'{_RANGE}', 1) AS bigint)"
+    hi = f"try_cast(regexp_extract({v}, r'{_RANGE}', 2) AS bigint)"
+    first = f"try_cast(regexp_extract({v}, r'{_PAIR}', 1) AS bigint)"
+    second = f"try_cast(regexp_extract({v}, r'{_PAIR}', 2) AS bigint)"
+    bullets = (f"transform(filter(split({v}, '•'), p -> {strip_ws_sql('p')} RLIKE r'{_WHOLE}'), "
+               f"p -> try_cast({strip_ws_sql('p')} AS bigint))")
+    covers = (
+        f"CASE WHEN {v} IS NULL OR {v} IN ({sql_list(rules.always_valid)}) THEN true "
+        f"WHEN {v} RLIKE r'{_RANGE}' THEN {lo} <= d AND d <= {hi} "
+        f"WHEN {v} RLIKE r'{_PAIR}' THEN d = {first} OR d = {second} "
+        f"WHEN instr({v}, '•') > 0 THEN array_contains({bullets}, CAST(d AS bigint)) "
+        f"WHEN {v} RLIKE r'{_WHOLE}' THEN d = try_cast({v} AS bigint) "
+        f"ELSE true END"
     )
-    is_whole = v.rlike(_WHOLE)
-    whole = v.try_cast("bigint")
-
-    def covers(d: Column) -> Column:
-        d = d.cast("bigint")
-        return (
-            F.when(always, F.lit(True))
-            .when(is_range, (lo <= d) & (d <= hi))
-            .when(is_pair, (d == first) | (d == second))
-            .when(has_bullet, F.array_contains(bullet_days, d))
-            .when(is_whole, d == whole)
-            .otherwise(F.lit(True))
-        )
-
-    return F.filter(F.sequence(F.lit(0), F.lit(LAST_DAY)), lambda d: F.coalesce(covers(d), F.lit(False)))
+    return f"filter(sequence(0, {LAST_DAY}), d -> coalesce({covers}, false))"
+
+
+def validity_days(validity: str, rules: ShopRules = DEFAULT_RULES) -> Column:
+    """``array<int>`` of the days of month (0..31) a validity column covers."""
+    return F.expr(validity_days_sql(ident(validity), rules))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.operators.cost_tables import CostTables, build_cost_tables
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import conform_export, enrich_lines, published_enriched
-from marginflow.plans import pnl
+from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.sources.tables import read_table
 
@@ -44,3 +44,162 @@ def line_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def pnl_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Profit and loss over all enriched lines."""
     return pnl.pnl_summary(enriched_lines(spark, folder))
+
+
+# Days of month used by the period jobs when no range is given.
+PERIOD_DAYS = (10, 20)
+
+
+def _skus(spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    return load_cost_tables(spark, folder, rules).skus
+
+
+def pnl_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """The P&L statement's six rows."""
+    return pnl.pnl_statement(pnl.pnl_summary(enriched_lines(spark, folder)))
+
+
+def pnl_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue-to-profit bridge's five signed steps."""
+    return pnl.pnl_bridge(pnl.pnl_summary(enriched_lines(spark, folder)))
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Net, cost and profit by day of month."""
+    return pnl.daily_sales(enriched_lines(spark, folder))
+
+
+def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """P&L per local calendar month."""
+    return pnl.monthly_pnl(enriched_lines(spark, folder))
+
+
+def period_pnl_summary(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
+                       hi: int = PERIOD_DAYS[1]) -> DataFrame:
+    """P&L for a range of days of month."""
+    return pnl.period_pnl_summary(enriched_lines(spark, folder), lo, hi)
+
+
+def order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per order."""
+    return orders.order_summary(enriched_lines(spark, folder))
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and net revenue by payment method."""
+    return orders.payment_mix(orders.order_summary(enriched_lines(spark, folder)))
+
+
+def top_coupons(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 coupon families with the highest order net revenue."""
+    return orders.top_coupons(orders.order_summary(enriched_lines(spark, folder)))
+
+
+def top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 delivery states with the highest order net revenue."""
+    return orders.top_states(orders.order_summary(enriched_lines(spark, folder)))
+
+
+def _reports_input(spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES):
+    costs = load_cost_tables(spark, folder, rules)
+    lookups = cost_lookups(costs, rules)
+    enriched = enrich_lines(conform_export(read_table(spark, folder, "order_lines"), rules), lookups, rules)
+    return enriched, costs
+
+
+def product_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitability per product with stock and a suggested action."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.product_profitability(enriched, costs.skus)
+
+
+def brand_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitability per brand with brand stock and a suggested action."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.brand_profitability(enriched, costs.brands)
+
+
+def kit_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Profitability of kits and wholesale packs."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.kit_profitability(enriched, costs.skus)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 60 products with the highest net revenue."""
+    return marketing.top_products(product_profitability(spark, folder))
+
+
+def top_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 brands with the highest net revenue."""
+    return marketing.top_brands(brand_profitability(spark, folder))
+
+
+def top_kits(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 kits with the highest net revenue."""
+    return marketing.top_kits(kit_profitability(spark, folder))
+
+
+def purchase_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30-day purchase guide."""
+    enriched, costs = _reports_input(spark, folder)
+    return purchase.purchase_guide(enriched, costs.skus)
+
+
+def stockout_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of products at urgent and high stock-out risk."""
+    return purchase.stockout_alerts(purchase_guide(spark, folder))
+
+
+def purchase_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Urgent and high-priority products to buy."""
+    return purchase.purchase_list(purchase_guide(spark, folder))
+
+
+def period_product_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
+                                 hi: int = PERIOD_DAYS[1]) -> DataFrame:
+    """Product profitability for a range of days of month."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.product_profitability(pnl.day_filter(enriched, lo, hi), costs.skus)
+
+
+def period_brand_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
+                               hi: int = PERIOD_DAYS[1]) -> DataFrame:
+    """Brand profitability for a range of days of month."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.brand_profitability(pnl.day_filter(enriched, lo, hi), costs.brands)
+
+
+def period_kit_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
+                             hi: int = PERIOD_DAYS[1]) -> DataFrame:
+    """Kit profitability for a range of days of month."""
+    enriched, costs = _reports_input(spark, folder)
+    return profitability.kit_profitability(pnl.day_filter(enriched, lo, hi), costs.skus)
+
+
+def period_purchase_guide(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
+                          hi: int = PERIOD_DAYS[1]) -> DataFrame:
+    """Purchase guide with the sales rate over a range of days of month."""
+    enriched, costs = _reports_input(spark, folder)
+    kept = pnl.day_filter(enriched, lo, hi)
+    return purchase.purchase_guide(kept, costs.skus, purchase.largest_pl_day(kept))
+
+
+def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Marketing channels compared."""
+    return marketing.channel_performance(enriched_lines(spark, folder))
+
+
+def cost_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units, cost and net per cost-cascade step."""
+    return audit.cost_source_mix(enriched_lines(spark, folder))
+
+
+def uncosted_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold without any cost."""
+    return audit.uncosted_products(enriched_lines(spark, folder))
+
+
+def campaign_giveaways(spark: SparkSession, folder: str) -> DataFrame:
+    """Free lines that still carry a cost."""
+    return audit.campaign_giveaways(enriched_lines(spark, folder))

@@ -1,23 +1,31 @@
-"""Broadcast a dimension only when its measured size is within a bound."""
+"""Broadcast a dimension only when its size is known to be within a bound."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count shipped to every task; larger sides are joined by shuffle
-# (with adaptive skew handling) instead.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size shipped to every task; larger sides are joined by
+# shuffle (with adaptive skew handling) instead.
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Persist ``dim``, count it, and mark it for broadcast if it is small enough.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan, from its input files' sizes.
+
+    The estimate never shrinks below what filters and aggregations keep, so
+    for plans built from catalog-sized inputs it is an upper bound.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``dim`` for broadcast if its estimated size is within ``max_bytes``.
 
     Catalog-sized tables (codes, code-days) pass; should a catalog ever grow
     past the bound, the same join runs as a shuffle join and stays correct.
+    The check reads plan statistics only, so it starts no Spark job.
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    if dim.count() <= max_rows:
+    if estimated_bytes(dim) <= max_bytes:
         return F.broadcast(dim)
     return dim

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.functions.amounts import AMOUNT, parse_amount
-from marginflow.functions.text import strip_ws
-from marginflow.functions.validity import validity_days
+from marginflow.functions.amounts import AMOUNT, parse_amount_sql
+from marginflow.functions.text import sql_str, strip_ws_sql
+from marginflow.functions.validity import validity_days_sql
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.sources.kit_file import kit_file_records
 
@@ -26,13 +26,13 @@ def billing_rows(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFra
     matters); codes are trimmed with their case kept.
     """
     return (
-        ledger.where((strip_ws("warehouse") == F.lit(rules.billing_warehouse)) & F.col("sku").isNotNull())
-        .select(
+        ledger.where(f"{strip_ws_sql('warehouse')} = {sql_str(rules.billing_warehouse)} AND sku IS NOT NULL")
+        .selectExpr(
             "seq",
-            strip_ws("sku").alias("sku"),
-            parse_amount("unit_cost").alias("unit_cost"),
-            (parse_amount("balance") - parse_amount("reserved")).alias("available"),
-            F.coalesce(strip_ws("brand"), F.lit("")).alias("brand"),
+            f"{strip_ws_sql('sku')} AS sku",
+            f"{parse_amount_sql('unit_cost')} AS unit_cost",
+            f"{parse_amount_sql('balance')} - {parse_amount_sql('reserved')} AS available",
+            f"coalesce({strip_ws_sql('brand')}, '') AS brand",
         )
     )
 
@@ -60,13 +60,19 @@ def brand_stock(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFram
     )
 
 
+def kit_billing_records(kit_lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Kit-file records of the billing warehouse: ``(seq, sku, unit_cost)``."""
+    records = kit_file_records(kit_lines, rules)
+    return (
+        records.where(f"{strip_ws_sql('warehouse')} = {sql_str(rules.billing_warehouse)} AND code IS NOT NULL")
+        .selectExpr("seq", f"{strip_ws_sql('code')} AS sku", f"{parse_amount_sql('cost_text')} AS unit_cost")
+    )
+
+
 def kit_costs(kit_lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Latest billing-warehouse cost per kit code (even when it is 0)."""
-    records = kit_file_records(kit_lines, rules)
     return (
-        records.where(strip_ws("warehouse") == F.lit(rules.billing_warehouse))
-        .select("seq", strip_ws("code").alias("sku"), parse_amount("cost_text").alias("unit_cost"))
-        .where(F.col("sku").isNotNull())
+        kit_billing_records(kit_lines, rules)
         .groupBy("sku")
         .agg(F.max_by("unit_cost", "seq").alias("unit_cost"))
     )
@@ -75,29 +81,25 @@ def kit_costs(kit_lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFra
 def promo_data_rows(sheet: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Coded data rows of the promotion sheets: rows after each sheet's first
     header row, minus repeated headers and blank codes."""
-    code = strip_ws(F.get(F.col("cells"), rules.promo_code_cell))
-    cells = sheet.select("seq", "sheet_id", "cells", code.alias("code"))
+    cells = sheet.selectExpr("seq", "sheet_id", "cells",
+                             f"{strip_ws_sql(f'get(cells, {rules.promo_code_cell})')} AS code")
     # The first header row of each sheet; one row per sheet.
     headers = (
         cells.where(F.col("code") == F.lit(rules.promo_header))
         .groupBy("sheet_id")
         .agg(F.min("seq").alias("header_seq"))
     )
-    validity = strip_ws(F.get(F.col("cells"), rules.promo_validity_cell))
-    cost = F.get(F.col("cells"), rules.promo_cost_cell)
+    validity = strip_ws_sql(f"get(cells, {rules.promo_validity_cell})")
+    cost = strip_ws_sql(f"get(cells, {rules.promo_cost_cell})")
     return (
         cells.join(headers, "sheet_id")
-        .where((F.col("seq") > F.col("header_seq"))
-               & F.col("code").isNotNull()
-               & ~F.col("code").isin("", "nan", rules.promo_header))
-        .select(
+        .where(f"seq > header_seq AND code IS NOT NULL AND code NOT IN ('', 'nan', {sql_str(rules.promo_header)})")
+        .selectExpr(
             "seq",
             "sheet_id",
-            F.upper("code").alias("sku_key"),
-            F.when(validity.isNull() | validity.isin("", "nan"), F.lit("forever"))
-            .otherwise(validity).alias("validity"),
-            F.when(cost.isNull(), F.lit(0).cast(AMOUNT))
-            .otherwise(parse_amount(strip_ws(cost))).alias("unit_cost"),
+            "upper(code) AS sku_key",
+            f"CASE WHEN {validity} IS NULL OR {validity} IN ('', 'nan') THEN 'forever' ELSE {validity} END AS validity",
+            f"{parse_amount_sql(cost)} AS unit_cost",
         )
     )
 
@@ -131,31 +133,79 @@ def rule_calendar(promos: DataFrame, overrides: DataFrame, rules: ShopRules = DE
         "validity", F.col("unit_cost").cast(AMOUNT).alias("unit_cost"))
     return (
         promo.unionByName(over)
-        .select("source", "seq", "sku_key", "validity",
-                F.explode(validity_days(F.col("validity"), rules)).alias("day"), "unit_cost")
+        .selectExpr("source", "seq", "sku_key", "validity",
+                    f"explode({validity_days_sql('validity', rules)}) AS day", "unit_cost")
+    )
+
+
+def code_dimension(billing: DataFrame, kit_records: DataFrame) -> DataFrame:
+    """Stock and kit facts per exact code in one aggregation.
+
+    Columns: ``code``, ``kit_cost`` and ``has_kit`` (latest kit-file cost),
+    ``stock_cost``, ``has_stock``, ``available`` and ``brand`` (the billing
+    ledger's latest cost, summed availability and first brand).
+    """
+    rows = billing.select(
+        F.col("sku").alias("code"), "seq", "unit_cost", "available", "brand",
+        F.lit(False).alias("is_kit"),
+    ).unionByName(kit_records.select(
+        F.col("sku").alias("code"), "seq", "unit_cost",
+        F.lit(None).cast(AMOUNT).alias("available"), F.lit(None).cast("string").alias("brand"),
+        F.lit(True).alias("is_kit"),
+    ))
+    kit, stock = F.col("is_kit"), ~F.col("is_kit")
+    return rows.groupBy("code").agg(
+        F.max_by(F.when(kit, F.col("unit_cost")), F.when(kit, F.col("seq"))).alias("kit_cost"),
+        F.max(kit).alias("has_kit"),
+        F.max_by(F.when(stock, F.col("unit_cost")), F.when(stock, F.col("seq"))).alias("stock_cost"),
+        F.max(stock).alias("has_stock"),
+        F.sum(F.when(stock, F.col("available"))).cast(AMOUNT).alias("available"),
+        F.min_by(F.when(stock, F.col("brand")), F.when(stock, F.col("seq"))).alias("brand"),
     )
 
 
+def stock_of_codes(codes: DataFrame) -> DataFrame:
+    """The billing-stock part of ``code_dimension``: ``sku, unit_cost, available, brand``."""
+    return codes.where(F.col("has_stock")).select(
+        F.col("code").alias("sku"), F.col("stock_cost").alias("unit_cost"), "available", "brand")
+
+
 @dataclass(frozen=True)
 class CostTables:
-    """The five cost tables plus the declared overrides."""
+    """The cost inputs, parsed, and the tables built from them."""
 
-    skus: DataFrame          # sku, unit_cost, available, brand
+    codes: DataFrame         # code_dimension: stock and kit facts per exact code
     brands: DataFrame        # brand, available
-    kits: DataFrame          # sku, unit_cost
     promos: DataFrame        # seq, sheet_id, sku_key, validity, unit_cost
-    gift_codes: DataFrame    # sku_key
     overrides: DataFrame     # seq, sku_key, validity, unit_cost
+    sheet: DataFrame         # the raw promotion sheet, for its gift codes
+    rules: ShopRules
+
+    @property
+    def skus(self) -> DataFrame:
+        """sku, unit_cost, available, brand of every billing code."""
+        return stock_of_codes(self.codes)
+
+    @property
+    def kits(self) -> DataFrame:
+        """sku, unit_cost of every kit-file code."""
+        return self.codes.where(F.col("has_kit")).select(
+            F.col("code").alias("sku"), F.col("kit_cost").alias("unit_cost"))
+
+    @property
+    def gift_codes(self) -> DataFrame:
+        return promo_gift_codes(self.sheet, self.rules)
 
 
 def build_cost_tables(ledger: DataFrame, kit_lines: DataFrame, sheet: DataFrame,
                       overrides: DataFrame, rules: ShopRules = DEFAULT_RULES) -> CostTables:
-    """Build every cost table from the raw cost inputs."""
+    """Build every cost table from the raw cost inputs (lazily)."""
+    billing = billing_rows(ledger, rules)
     return CostTables(
-        skus=sku_dimension(ledger, rules),
-        brands=brand_stock(ledger, rules),
-        kits=kit_costs(kit_lines, rules),
+        codes=code_dimension(billing, kit_billing_records(kit_lines, rules)),
+        brands=billing.groupBy("brand").agg(F.sum("available").cast(AMOUNT).alias("available")),
         promos=promo_rules(sheet, rules),
-        gift_codes=promo_gift_codes(sheet, rules),
         overrides=overrides.select("seq", "sku_key", "validity", F.col("unit_cost").cast(AMOUNT)),
+        sheet=sheet,
+        rules=rules,
     )

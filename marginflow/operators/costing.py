@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.amounts import AMOUNT
-from marginflow.functions.labels import is_gift_of
+from marginflow.functions.labels import is_gift_sql
+from marginflow.functions.text import ident, sql_list, sql_str
 from marginflow.operators.broadcast import bounded_broadcast
 from marginflow.operators.cost_tables import CostTables, rule_calendar
 from marginflow.rules import DEFAULT_RULES, ShopRules
@@ -41,43 +42,37 @@ class CostLookups:
 
 
 def cost_lookups(costs: CostTables, rules: ShopRules = DEFAULT_RULES) -> CostLookups:
+    """The cascade's two dimensions, each built with a single aggregation.
+
+    Rules are expanded to one row per day they cover; per (code, day) the
+    lowest-``seq`` override and promotion win.  Both dimensions grow with the
+    catalog only and are broadcast when their estimated size allows.
+    """
     calendar = rule_calendar(costs.promos, costs.overrides, rules)
-    overrides = (
-        calendar.where(F.col("source") == "override")
-        .groupBy("sku_key", "day")
-        .agg(F.min_by("unit_cost", "seq").alias("override_cost"))
+    over, promo = F.col("source") == "override", F.col("source") == "promotion"
+    by_day = calendar.groupBy("sku_key", "day").agg(
+        F.min_by(F.when(over, F.col("unit_cost")), F.when(over, F.col("seq"))).alias("override_cost"),
+        F.min_by(F.when(promo, F.col("unit_cost")), F.when(promo, F.col("seq"))).alias("promo_cost"),
     )
     prime = (
         costs.overrides.where(F.col("validity") == F.lit(rules.prime_validity))
-        .groupBy(F.upper("sku_key").alias("sku_key"))
+        .groupBy(F.upper("sku_key").alias("prime_key"))
         .agg(F.min_by("unit_cost", "seq").alias("prime_cost"))
     )
-    promos = (
-        calendar.where(F.col("source") == "promotion")
-        .groupBy("sku_key", "day")
-        .agg(F.min_by("unit_cost", "seq").alias("promo_cost"))
-    )
     by_key_day = (
-        overrides.join(promos, ["sku_key", "day"], "full")
-        .join(prime, "sku_key", "left")
+        by_day.join(bounded_broadcast(prime), by_day["sku_key"] == prime["prime_key"], "left")
         .select(F.col("sku_key").alias("rule_key"), F.col("day").alias("rule_day"), "override_cost",
                 F.when(F.col("override_cost").isNotNull(), F.col("prime_cost")).alias("prime_cost"),
                 "promo_cost")
     )
-    kits = costs.kits.select(F.col("sku").alias("code"), F.col("unit_cost").alias("kit_cost"),
-                             F.lit(True).alias("has_kit"))
-    stock = costs.skus.select(F.col("sku").alias("code"), F.col("unit_cost").alias("stock_cost"),
-                              F.lit(True).alias("has_stock"), "brand", "available")
-    by_code = kits.join(stock, "code", "full")
-    return CostLookups(bounded_broadcast(by_key_day), bounded_broadcast(by_code))
+    return CostLookups(bounded_broadcast(by_key_day), bounded_broadcast(costs.codes))
 
 
 def attach_costs(lines: DataFrame, lookups: CostLookups, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``unit_cost``, ``cost_source`` and ``brand`` to lines that carry
-    ``sku`` (trimmed code), ``category``, ``day`` and ``is_prime``.
+    """Add ``unit_cost``, ``cost_source``, ``is_gift`` and ``brand`` to lines
+    that carry ``sku`` (trimmed code), ``category``, ``day`` and ``is_prime``.
 
-    Also adds ``is_gift``.  The row count never changes: both lookups have at
-    most one row per join key.
+    The row count never changes: both lookups have at most one row per join key.
     """
     joined = (
         lines.withColumn("_key", F.upper(F.col("sku")))
@@ -85,33 +80,26 @@ def attach_costs(lines: DataFrame, lookups: CostLookups, rules: ShopRules = DEFA
               (F.col("_key") == F.col("rule_key")) & (F.col("day") == F.col("rule_day")), "left")
         .join(lookups.by_code, F.col("sku") == F.col("code"), "left")
     )
-    gift = is_gift_of(F.col("sku"), rules)
-    kit_like = F.col("category").isin(*rules.kit_categories)
-    prime_day = F.col("is_prime") & F.col("day").isin(*rules.prime_days)
-    zero = F.lit(0).cast(AMOUNT)
-    unit_cost = (
-        F.when(gift, zero)
-        .when(F.col("override_cost").isNotNull() & prime_day,
-              F.coalesce(F.col("prime_cost"), F.col("override_cost")))
-        .when(F.col("override_cost").isNotNull(), F.col("override_cost"))
-        .when(kit_like & F.col("promo_cost").isNotNull(), F.col("promo_cost"))
-        .when(kit_like & F.col("has_kit").isNotNull(), F.col("kit_cost"))
-        .when(F.col("has_stock").isNotNull(), F.col("stock_cost"))
-        .otherwise(zero)
-    )
-    source = (
-        F.when(gift, F.lit(rules.source_gift))
-        .when(F.col("override_cost").isNotNull() & prime_day, F.lit(rules.source_prime))
-        .when(F.col("override_cost").isNotNull(), F.lit(rules.source_override))
-        .when(kit_like & F.col("promo_cost").isNotNull(), F.lit(rules.source_promo))
-        .when(kit_like & F.col("has_kit").isNotNull(), F.lit(rules.source_kit))
-        .when(F.col("has_stock").isNotNull(), F.lit(rules.source_stock))
-        .otherwise(F.lit(rules.source_none))
-    )
-    return joined.select(
-        *[F.col(c) for c in lines.columns],
-        unit_cost.cast(AMOUNT).alias("unit_cost"),
-        source.alias("cost_source"),
-        gift.alias("is_gift"),
-        F.coalesce(F.col("brand"), F.lit("")).alias("brand"),
+    gift = is_gift_sql("sku", rules)
+    kit_like = f"category IN ({sql_list(rules.kit_categories)})"
+    prime_day = f"(is_prime AND day IN ({', '.join(str(d) for d in rules.prime_days)}))"
+    steps = [
+        (gift, f"CAST(0 AS {AMOUNT})", rules.source_gift),
+        (f"override_cost IS NOT NULL AND {prime_day}", "coalesce(prime_cost, override_cost)",
+         rules.source_prime),
+        ("override_cost IS NOT NULL", "override_cost", rules.source_override),
+        (f"{kit_like} AND promo_cost IS NOT NULL", "promo_cost", rules.source_promo),
+        (f"{kit_like} AND coalesce(has_kit, false)", "kit_cost", rules.source_kit),
+        ("coalesce(has_stock, false)", "stock_cost", rules.source_stock),
+    ]
+    unit_cost = ("CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v, _ in steps)
+                 + f" ELSE CAST(0 AS {AMOUNT}) END")
+    source = ("CASE " + " ".join(f"WHEN {c} THEN {sql_str(label)}" for c, _, label in steps)
+              + f" ELSE {sql_str(rules.source_none)} END")
+    return joined.selectExpr(
+        *[ident(c) for c in lines.columns],
+        f"CAST({unit_cost} AS {AMOUNT}) AS unit_cost",
+        f"{source} AS cost_source",
+        f"{gift} AS is_gift",
+        "coalesce(brand, '') AS brand",
     )

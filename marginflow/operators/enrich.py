@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.functions.amounts import parse_amount
-from marginflow.functions.labels import (category_of, channel_of, coupon_group_of, is_cancelled,
-                                         is_prime_of)
-from marginflow.functions.text import blank_missing, strip_ws
-from marginflow.functions.timeparse import created_parts
+from marginflow.functions.amounts import parse_amount_sql
+from marginflow.functions.labels import (category_sql, channel_sql, coupon_group_sql, is_cancelled_sql,
+                                         is_prime_sql)
+from marginflow.functions.text import blank_missing_sql, ident, strip_ws_sql
+from marginflow.functions.timeparse import add_created_parts
 from marginflow.operators.costing import CostLookups, attach_costs
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
@@ -34,39 +34,43 @@ CONFORMED_COLUMNS = (
 )
 
 
-def parse_installments(col) -> F.Column:
+def installments_sql(x: str) -> str:
     """Instalment count from text; null when the trimmed text is not an integer."""
-    s = strip_ws(col)
-    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
+    s = strip_ws_sql(x)
+    return f"(CASE WHEN {s} RLIKE r'^[+-]?[0-9]+$' THEN try_cast({s} AS int) END)"
 
 
 def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Type the raw sales export without dropping, merging or deduplicating rows.
 
     In text columns null, 'nan' and 'None' become ''; status, creation text,
-    code and payment name are trimmed of any white space.
+    code and payment name are also trimmed of any white space; amounts are
+    parsed; ``order_date`` is the local date of the creation time.
     """
-    created = created_parts(strip_ws(blank_missing("created_raw")), rules.local_zone)
-    cols = {
-        "seq": F.col("seq"),
-        "created_raw": strip_ws(blank_missing("created_raw")),
-        "status": strip_ws(blank_missing("status")),
-        "sku": strip_ws(blank_missing("sku_raw")),
-        "payment_method": strip_ws(blank_missing("payment_method")),
-        "installments": parse_installments(F.col("installments")),
-        "ingested_at": F.col("ingested_at"),
-        "order_date": created["order_date"],
+    def trimmed(c):
+        return strip_ws_sql(blank_missing_sql(ident(c)))
+
+    exprs = {
+        "seq": "seq",
+        "created_raw": trimmed("created_raw"),
+        "status": trimmed("status"),
+        "sku": trimmed("sku_raw"),
+        "payment_method": trimmed("payment_method"),
+        "installments": installments_sql("installments"),
+        "ingested_at": "ingested_at",
+        "order_date": "_c_order_date",
     }
     for c in PLAIN_TEXT_COLUMNS:
-        cols[c] = blank_missing(c)
+        exprs[c] = blank_missing_sql(ident(c))
     for c in AMOUNT_COLUMNS:
-        cols[c] = parse_amount(c)
-    return raw.select(*[cols[c].alias(c) for c in CONFORMED_COLUMNS])
+        exprs[c] = parse_amount_sql(ident(c))
+    timed = add_created_parts(raw, trimmed("created_raw"), rules.local_zone, prefix="_c_")
+    return timed.selectExpr(*[f"{exprs[c]} AS {ident(c)}" for c in CONFORMED_COLUMNS])
 
 
 def exclude_cancelled(lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Drop lines whose status mentions a cancellation; null and blank stay."""
-    return lines.where(~is_cancelled(F.col("status"), rules))
+    return lines.where(f"NOT {is_cancelled_sql('status', rules)}")
 
 
 def enrich_lines(conformed: DataFrame, lookups: CostLookups, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
@@ -76,20 +80,16 @@ def enrich_lines(conformed: DataFrame, lookups: CostLookups, rules: ShopRules =
     line total, ``cost`` = unit cost × quantity.  P&L lines are those with
     ``is_gift`` false.
     """
-    created = created_parts(F.col("created_raw"), rules.local_zone)
-    labelled = exclude_cancelled(conformed, rules).select(
-        "seq", "order_id", "sku", "sku_name",
-        created["created_ts"].alias("created_ts"),
-        created["order_date"].alias("order_date"),
-        created["day"].alias("day"),
-        category_of("category_path", rules).alias("category"),
-        channel_of("utm_source", rules).alias("channel"),
-        channel_of("utm_medium", rules).alias("medium"),
-        coupon_group_of("coupon", rules).alias("coupon_group"),
-        is_prime_of("discount_names", rules).alias("is_prime"),
-        "quantity", "list_price",
-        (F.col("list_price") * F.col("quantity")).alias("gross"),
-        F.col("line_total").alias("net"),
+    kept = exclude_cancelled(conformed.drop("order_date"), rules)
+    timed = add_created_parts(kept, "created_raw", rules.local_zone)
+    labelled = timed.selectExpr(
+        "seq", "order_id", "sku", "sku_name", "created_ts", "order_date", "day",
+        f"{category_sql('category_path', rules)} AS category",
+        f"{channel_sql('utm_source', rules)} AS channel",
+        f"{channel_sql('utm_medium', rules)} AS medium",
+        f"{coupon_group_sql('coupon', rules)} AS coupon_group",
+        f"{is_prime_sql('discount_names', rules)} AS is_prime",
+        "quantity", "list_price", "list_price * quantity AS gross", "line_total AS net",
         "status", "payment_method", "installments", "payment_value", "shipping_value",
         "state", "city",
     )

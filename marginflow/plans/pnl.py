@@ -86,11 +86,10 @@ def day_filter(enriched: DataFrame, lo: int, hi: int) -> DataFrame:
     outside that range still count); otherwise all lines, gifts included,
     with lo ≤ day ≤ hi are kept.  The bounds are scalar subqueries.
     """
-    days = enriched.where(is_pl()).agg(
-        F.count_distinct("day").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi"))
-    n_days = days.select("n").scalar()
-    first = days.select("lo").scalar()
-    last = days.select("hi").scalar()
+    days = enriched.where(is_pl()).agg(F.struct(
+        F.count_distinct("day").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")
+    ).alias("d")).scalar()
+    n_days, first, last = days["n"], days["lo"], days["hi"]
     keep_all = (n_days < 2) | ((F.lit(lo) == first) & (F.lit(hi) == last))
     return enriched.where(keep_all | F.col("day").between(lo, hi))
 
@@ -105,14 +104,18 @@ def pnl_statement(summary: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataF
     """The P&L statement as six labelled rows with each line's share."""
     items = rules.statement_items
     g, d, n, c = F.col("gross"), F.col("discounts"), F.col("net"), F.col("cost")
+    def row(pos, item, value, share):
+        return F.struct(F.lit(pos).alias("position"), F.lit(item).alias("item"),
+                        value.cast("double").alias("value"), share.cast("double").alias("share"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit(1).alias("position"), F.lit(items[0]).alias("item"), g.alias("value"),
-                 F.lit(None).cast("double").alias("share")),
-        F.struct(F.lit(2), F.lit(items[1]), d, F.when(g != 0, d / g)),
-        F.struct(F.lit(3), F.lit(items[2]), n, F.lit(None).cast("double")),
-        F.struct(F.lit(4), F.lit(items[3]), c, F.when(n != 0, c / n)),
-        F.struct(F.lit(5), F.lit(items[4]), F.col("giveaway_cost"), F.lit(None).cast("double")),
-        F.struct(F.lit(6), F.lit(items[5]), F.col("profit"), F.col("margin")),
+        row(1, items[0], g, none),
+        row(2, items[1], d, F.when(g != 0, d / g)),
+        row(3, items[2], n, none),
+        row(4, items[3], c, F.when(n != 0, c / n)),
+        row(5, items[4], F.col("giveaway_cost"), none),
+        row(6, items[5], F.col("profit"), F.col("margin")),
     )
     return summary.select(F.inline(rows)).select(
         F.col("position").cast("int"), "item", F.col("value").cast("double"),
@@ -122,13 +125,16 @@ def pnl_statement(summary: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataF
 def pnl_bridge(summary: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Signed steps of the revenue-to-profit bridge chart."""
     s = rules.bridge_steps
+    def row(pos, step, value, measure):
+        return F.struct(F.lit(pos).alias("position"), F.lit(step).alias("step"),
+                        value.cast("double").alias("value"), F.lit(measure).alias("measure"))
+
     rows = F.array(
-        F.struct(F.lit(1).alias("position"), F.lit(s[0]).alias("step"), F.col("gross").alias("value"),
-                 F.lit("absolute").alias("measure")),
-        F.struct(F.lit(2), F.lit(s[1]), -F.col("discounts"), F.lit("relative")),
-        F.struct(F.lit(3), F.lit(s[2]), F.col("net"), F.lit("total")),
-        F.struct(F.lit(4), F.lit(s[3]), -F.col("cost"), F.lit("relative")),
-        F.struct(F.lit(5), F.lit(s[4]), F.col("profit"), F.lit("total")),
+        row(1, s[0], F.col("gross"), "absolute"),
+        row(2, s[1], -F.col("discounts"), "relative"),
+        row(3, s[2], F.col("net"), "total"),
+        row(4, s[3], -F.col("cost"), "relative"),
+        row(5, s[4], F.col("profit"), "total"),
     )
     return summary.select(F.inline(rows)).select(
         F.col("position").cast("int"), "step", F.col("value").cast("double"), "measure")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
-                  app_name: str = "marginflow") -> SparkSession:
+                  app_name: str = "marginflow", driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs assume.
 
     Times are handled in UTC, adaptive execution re-plans joins and
@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
