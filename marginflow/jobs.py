@@ -10,13 +10,23 @@ streams) write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginflow.operators.cost_tables import CostTables, build_cost_tables
+from marginflow.functions.amounts import parse_amount_sql
+from marginflow.functions.labels import category_sql, channel_sql, coupon_group_sql
+from marginflow.functions.timeparse import add_created_parts
+from marginflow.operators import upsert
+from marginflow.operators.cost_tables import CostTables, build_cost_tables, rule_calendar
 from marginflow.operators.costing import cost_lookups
-from marginflow.operators.enrich import conform_export, enrich_lines, published_enriched
-from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase
+from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
+                                         published_store)
+from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase, windows
 from marginflow.rules import DEFAULT_RULES, ShopRules
+from marginflow.session import run_dir
+from marginflow.sources import documents, listing
+from marginflow.sources.snapshot import read_snapshot, write_snapshot
 from marginflow.sources.tables import read_table
+from marginflow.streaming import sync
 
 
 def load_cost_tables(spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> CostTables:
@@ -203,3 +213,229 @@ def uncosted_products(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_giveaways(spark: SparkSession, folder: str) -> DataFrame:
     """Free lines that still carry a cost."""
     return audit.campaign_giveaways(enriched_lines(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Single-rule views over the sales export, one row per landed line.
+
+
+def _export(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_lines")
+
+
+def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's eight money and quantity columns read as numbers."""
+    return _export(spark, folder).selectExpr(
+        "seq", *[f"CAST({parse_amount_sql(c)} AS double) AS {c}" for c in AMOUNT_COLUMNS])
+
+
+def localize_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's creation instant, São Paulo local date and day of month."""
+    raw = _export(spark, folder).select("seq", "created_raw")
+    return add_created_parts(raw, "created_raw").select("seq", "created_ts", "order_date", "day")
+
+
+def classify_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's product class from its category-id path."""
+    return _export(spark, folder).selectExpr("seq", f"{category_sql('category_path')} AS category")
+
+
+def normalize_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's marketing channel and medium."""
+    return _export(spark, folder).selectExpr(
+        "seq", f"{channel_sql('utm_source')} AS channel", f"{channel_sql('utm_medium')} AS medium")
+
+
+def normalize_coupons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's coupon family."""
+    return _export(spark, folder).selectExpr("seq", f"{coupon_group_sql('coupon')} AS coupon_group")
+
+
+def resolve_unit_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-cancelled line's unit cost and the cascade step that gave it."""
+    return enriched_lines(spark, folder).selectExpr(
+        "seq", "CAST(unit_cost AS double) AS unit_cost", "cost_source")
+
+
+def sales_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export into a typed order-line store partitioned by local
+    order date; a rerun replaces the store.  Returns the stored lines."""
+    store = run_dir(spark, "order-lines") + "/store"
+    typed = conform_export(_export(spark, folder))
+    typed.write.mode("overwrite").partitionBy("order_date").parquet(store)
+    stored = spark.read.schema(typed.schema).parquet(store)
+    return published_store(stored)
+
+
+# ---------------------------------------------------------------------------
+# Cost tables.
+
+
+def cost_rule_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion and override rules expanded to the days they cover."""
+    costs = load_cost_tables(spark, folder)
+    return rule_calendar(costs.promos, costs.overrides).selectExpr(
+        "source", "seq", "sku_key", "validity", "CAST(day AS int) AS day", "CAST(unit_cost AS double) AS unit_cost")
+
+
+def _snapshot_tables(costs: CostTables) -> dict[str, DataFrame]:
+    return {"skus": costs.skus, "brands": costs.brands, "kits": costs.kits,
+            "promos": costs.promos, "gift_codes": costs.gift_codes}
+
+
+def _published_skus(skus: DataFrame) -> DataFrame:
+    return skus.selectExpr("sku", "CAST(unit_cost AS double) AS unit_cost",
+                           "CAST(available AS double) AS available", "brand")
+
+
+def cost_tables_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and save every cost table; returns the product stock dimension."""
+    costs = load_cost_tables(spark, folder)
+    write_snapshot(_snapshot_tables(costs), run_dir(spark, "cost-snapshot"))
+    return _published_skus(costs.skus)
+
+
+def cost_snapshot_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the cost tables, reload the snapshot and return its product table."""
+    target = run_dir(spark, "cost-snapshot")
+    write_snapshot(_snapshot_tables(load_cost_tables(spark, folder)), target)
+    return _published_skus(read_snapshot(spark, target)["skus"])
+
+
+def stock_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Available billing stock per brand."""
+    return load_cost_tables(spark, folder).brands.selectExpr("brand", "CAST(available AS double) AS available")
+
+
+def kit_cost_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest billing cost per kit code from the kit file."""
+    return load_cost_tables(spark, folder).kits.selectExpr("sku", "CAST(unit_cost AS double) AS unit_cost")
+
+
+def promo_cost_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated promotion costs from the promotion sheets."""
+    return load_cost_tables(spark, folder).promos.selectExpr(
+        "seq", "sheet_id", "sku_key", "validity", "CAST(unit_cost AS double) AS unit_cost")
+
+
+def promo_gift_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gift codes named on the promotion sheets."""
+    return load_cost_tables(spark, folder).gift_codes
+
+
+# ---------------------------------------------------------------------------
+# Order documents, listing pages and time windows.
+
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_docs")
+
+
+def _documents_now(spark: SparkSession, folder: str):
+    """"Now" for document jobs: the latest creation time among good documents."""
+    return windows.latest(documents.good_documents(_docs(spark, folder)), "created_ts")
+
+
+def _export_now(spark: SparkSession, folder: str):
+    """"Now" for export jobs: the latest ingestion time."""
+    return windows.latest(_export(spark, folder), "ingested_at")
+
+
+def order_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten good documents into lines, quarantine rejects, and append both
+    to their stores; returns the stored lines."""
+    root = run_dir(spark, "document-ingest")
+    docs = _docs(spark, folder)
+    documents.document_rejects(docs).write.mode("append").parquet(root + "/rejects")
+    lines = documents.flatten_documents(docs).select(*documents.LINE_COLUMNS)
+    lines.write.mode("append").parquet(root + "/lines")
+    return documents.published_lines(spark.read.schema(lines.schema).parquet(root + "/lines"))
+
+
+def document_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed documents that cannot be loaded, with the reason."""
+    return documents.document_rejects(_docs(spark, folder))
+
+
+def order_document_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-level values of every good document."""
+    return documents.published_totals(documents.order_totals(_docs(spark, folder)))
+
+
+def order_listing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids and advertised totals from the listing pages."""
+    return listing.scan_listing(read_table(spark, folder, "listing_pages"))
+
+
+def unfetched_listed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed orders whose document never landed."""
+    return listing.unfetched_listed_orders(read_table(spark, folder, "listing_pages"), _docs(spark, folder))
+
+
+def newest_orders(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
+    """The newest orders of the month to date, as of the latest document."""
+    start, end = windows.window_bounds("month", _documents_now(spark, folder))
+    return windows.newest_orders(_docs(spark, folder), start, end, k)
+
+
+# Cursor of the lookback job: the previous sync, a day before the latest document.
+LOOKBACK_CURSOR_AGE = "INTERVAL 1 DAY"
+
+
+def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Document lines a sync cycle reloads, from the lookback before the cursor."""
+    now = _documents_now(spark, folder)
+    cursor = now - F.expr(LOOKBACK_CURSOR_AGE)
+    lines = windows.incremental_lookback(_docs(spark, folder), cursor, now)
+    return lines.selectExpr("seq", "item_pos", "order_id", "created_raw", "status", "sku",
+                            "quantity", "CAST(line_total AS double) AS line_total")
+
+
+def created_window_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines created in the month to date, as of the latest creation time."""
+    created = add_created_parts(_export(spark, folder).select("created_raw"), "created_raw")
+    start, end = windows.window_bounds("month", windows.latest(created, "created_ts"))
+    return windows.created_window_lines(_export(spark, folder), start, end)
+
+
+def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and age of the stored export, as of its latest ingestion."""
+    return windows.table_freshness(_export(spark, folder), _export_now(spark, folder))
+
+
+def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every export line (last landed row per order
+    and untrimmed code)."""
+    return upsert.upsert_order_lines(_export(spark, folder))
+
+
+def today_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the day's documents (as of the latest document) into the export's
+    current lines."""
+    return windows.today_backfill(_export(spark, folder), _docs(spark, folder), _documents_now(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Streaming sync.
+
+
+def _run_sync(spark: SparkSession, folder: str, with_pnl: bool):
+    paths = sync.SyncPaths(run_dir(spark, "order-sync"))
+    lookups = cost_lookups(load_cost_tables(spark, folder)) if with_pnl else None
+    query = sync.start_order_sync(spark, folder, paths, file_glob="order_docs.parquet", once=True,
+                                  lookups=lookups)
+    query.awaitTermination()
+    return paths
+
+
+def order_stream_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed documents into the upserted order-line store; returns
+    the store once everything landed has been merged."""
+    paths = _run_sync(spark, folder, with_pnl=False)
+    return documents.published_lines(sync.read_store(spark, paths))
+
+
+def live_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """The P&L kept current by the document stream, after everything landed."""
+    paths = _run_sync(spark, folder, with_pnl=True)
+    return sync.live_summary(spark, paths)

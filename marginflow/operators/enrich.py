@@ -115,3 +115,11 @@ def published_enriched(enriched: DataFrame) -> DataFrame:
         F.col(c).cast("double").alias(c) if c in _DOUBLE_COLUMNS else F.col(c)
         for c in ENRICHED_COLUMNS
     ])
+
+
+def published_store(typed: DataFrame) -> DataFrame:
+    """Typed order lines with amounts as doubles, in the store's column order."""
+    return typed.select(*[
+        F.col(c).cast("double").alias(c) if c in AMOUNT_COLUMNS else F.col(c)
+        for c in CONFORMED_COLUMNS
+    ])
