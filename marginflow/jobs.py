@@ -22,7 +22,7 @@ from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_
                                          published_store)
 from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase, windows
 from marginflow.rules import DEFAULT_RULES, ShopRules
-from marginflow.session import run_dir
+from marginflow.session import run_dir, shared_dir
 from marginflow.sources import documents, listing
 from marginflow.sources.snapshot import read_snapshot, write_snapshot
 from marginflow.sources.tables import read_table
@@ -439,3 +439,62 @@ def live_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """The P&L kept current by the document stream, after everything landed."""
     paths = _run_sync(spark, folder, with_pnl=True)
     return sync.live_summary(spark, paths)
+
+
+# ---------------------------------------------------------------------------
+# The whole dashboard in one run.
+
+
+def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None,
+                         hi: int | None = None, out: str | None = None) -> DataFrame:
+    """Compute every dashboard report from the raw inputs in one run.
+
+    The enriched lines are computed once and checkpointed to the shared
+    folder, then each report is written under ``out`` (a new folder under the
+    shared folder by default).  With ``lo``/``hi`` the period reports use that
+    day range.  Returns one row per report: its name, path and row count.
+    """
+    costs = load_cost_tables(spark, folder)
+    lookups = cost_lookups(costs)
+    shared_dir(spark)
+    enriched = enrich_lines(conform_export(_export(spark, folder)), lookups).checkpoint()
+    period = enriched if lo is None or hi is None else pnl.day_filter(enriched, lo, hi)
+    summary = pnl.pnl_summary(period)
+    products = profitability.product_profitability(period, costs.skus)
+    brands = profitability.brand_profitability(period, costs.brands)
+    kits = profitability.kit_profitability(period, costs.skus)
+    guide = purchase.purchase_guide(period, costs.skus, purchase.largest_pl_day(period))
+    order_rows = orders.order_summary(enriched)
+    reports = {
+        "pnl_summary": summary,
+        "pnl_statement": pnl.pnl_statement(summary),
+        "pnl_bridge": pnl.pnl_bridge(summary),
+        "daily_sales": pnl.daily_sales(period),
+        "order_summary": order_rows,
+        "product_profitability": products,
+        "top_products": marketing.top_products(products),
+        "brand_profitability": brands,
+        "top_brands": marketing.top_brands(brands),
+        "kit_profitability": kits,
+        "top_kits": marketing.top_kits(kits),
+        "purchase_guide": guide,
+        "stockout_alerts": purchase.stockout_alerts(guide),
+        "purchase_list": purchase.purchase_list(guide),
+        "channel_performance": marketing.channel_performance(period),
+        "payment_mix": orders.payment_mix(order_rows),
+        "top_coupons": orders.top_coupons(order_rows),
+        "top_states": orders.top_states(order_rows),
+        "cost_source_mix": audit.cost_source_mix(enriched),
+    }
+    target = out or run_dir(spark, "dashboard")
+    index = []
+    for name, df in reports.items():
+        path = f"{target}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        index.append((name, path))
+    counts = [spark.read.parquet(path).select(F.lit(name).alias("report"), F.lit(path).alias("path"))
+              for name, path in index]
+    stacked = counts[0]
+    for part in counts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("report", "path").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
