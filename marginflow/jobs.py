@@ -191,8 +191,7 @@ def period_purchase_guide(spark: SparkSession, folder: str, lo: int = PERIOD_DAY
                           hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """Purchase guide with the sales rate over a range of days of month."""
     enriched, costs = _reports_input(spark, folder)
-    kept = pnl.day_filter(enriched, lo, hi)
-    return purchase.purchase_guide(kept, costs.skus, purchase.largest_pl_day(kept))
+    return purchase.purchase_guide(pnl.day_filter(enriched, lo, hi), costs.skus)
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,14 +404,18 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every export line (last landed row per order
-    and untrimmed code)."""
-    return upsert.upsert_order_lines(_export(spark, folder))
+    and untrimmed code), merged into an order-line store; returns the store."""
+    store = run_dir(spark, "upserted-lines") + "/store"
+    return upsert.merge_into_store(_export(spark, folder), store, ["order_id", "sku_raw"], ["seq"])
 
 
 def today_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the day's documents (as of the latest document) into the export's
-    current lines."""
-    return windows.today_backfill(_export(spark, folder), _docs(spark, folder), _documents_now(spark, folder))
+    current lines and write the merged store back; returns the store."""
+    merged = windows.today_backfill(_export(spark, folder), _docs(spark, folder), _documents_now(spark, folder))
+    store = run_dir(spark, "backfilled-lines") + "/store"
+    merged.write.mode("overwrite").parquet(store)
+    return spark.read.schema(merged.schema).parquet(store)
 
 
 # ---------------------------------------------------------------------------
@@ -463,7 +466,7 @@ def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None
     products = profitability.product_profitability(period, costs.skus)
     brands = profitability.brand_profitability(period, costs.brands)
     kits = profitability.kit_profitability(period, costs.skus)
-    guide = purchase.purchase_guide(period, costs.skus, purchase.largest_pl_day(period))
+    guide = purchase.purchase_guide(period, costs.skus)
     order_rows = orders.order_summary(enriched)
     reports = {
         "pnl_summary": summary,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginflow.operators.materialize import materialize
 from marginflow.plans.pnl import is_pl
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
@@ -14,11 +15,10 @@ def channel_performance(enriched: DataFrame) -> DataFrame:
     (null when net is 0), net per order and share of all P&L net (null when
     that total is 0).  An order whose lines carry different channels counts in
     each of them."""
-    pl = enriched.where(is_pl())
-    total = pl.agg(F.sum("net").alias("t")).select("t").scalar()
-    g = pl.groupBy("channel").agg(
+    g = materialize(enriched.where(is_pl()).groupBy("channel").agg(
         F.sum("net").alias("_net"), F.count_distinct("order_id").alias("orders"),
-        F.sum("cost").alias("_cost"))
+        F.sum("cost").alias("_cost")))
+    total = g.agg(F.sum("_net").alias("t")).scalar()
     net = F.col("_net").cast("double")
     profit = F.col("_net") - F.col("_cost")
     return g.select(

@@ -4,8 +4,9 @@ The action compares each group's margin with the report's benchmark: the
 plain mean of the margins of its groups with net > 0.  Margins are rounded to
 12 decimals and the comparison ``margin × n ≥ Σ margins`` runs in exact
 decimals, so neither summation order nor a division can flip a label.  The
-benchmark is a scalar subquery over the report's partial aggregates; no
-report row is brought to the driver.
+grouped report is materialized once (it has one row per group), so the
+benchmark subquery reads that small result instead of the order lines again;
+no report row is brought to the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginflow.operators.materialize import materialize
 from marginflow.plans.pnl import is_pl, margin_of
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
@@ -24,7 +26,7 @@ def _grouped(pl_lines: DataFrame, keys: list[str], with_gross: bool) -> DataFram
     if with_gross:
         aggs.append(F.sum("gross").alias("_gross"))
     aggs += [F.sum("net").alias("_net"), F.sum("cost").alias("_cost")]
-    g = pl_lines.groupBy(*keys).agg(*aggs)
+    g = materialize(pl_lines.groupBy(*keys).agg(*aggs))
     profit = F.col("_net") - F.col("_cost")
     return g.withColumn("_profit", profit).withColumn("_margin", margin_of(profit, F.col("_net")))
 

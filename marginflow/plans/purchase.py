@@ -6,15 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginflow.operators.materialize import materialize
 from marginflow.plans.pnl import is_pl
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
 
-def largest_pl_day(enriched: DataFrame) -> Column:
-    """The P&L's n_days as a scalar subquery: largest P&L day, 1 when none."""
-    return enriched.where(is_pl()).agg(F.coalesce(F.max("day"), F.lit(1)).alias("n")).scalar()
-
-
 def round_half_even_ratio(num: Column, den: Column) -> Column:
     """num / den rounded half to even, exactly, for decimal num and den > 0.
 
@@ -32,21 +28,24 @@ def round_half_even_ratio(num: Column, den: Column) -> Column:
 def purchase_guide(enriched: DataFrame, skus: DataFrame, n_days: Column | int | None = None,
                    rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Per sold product: name (first seen), quantity, net, cost, profit, daily
-    rate over ``n_days`` (default: the P&L's n_days), 30-day projection,
+    rate over ``n_days`` (default: the P&L's n_days, the largest day of the
+    given P&L lines), 30-day projection,
     available stock, suggested purchase, days of cover and priority.
 
     Products without sales never appear.
     """
-    if n_days is None:
-        n_days = largest_pl_day(enriched)
-    n = F.greatest(F.lit(n_days) if isinstance(n_days, int) else n_days, F.lit(1))
-    guide = (
+    grouped = materialize(
         enriched.where(is_pl())
         .groupBy("sku")
         .agg(F.min_by("sku_name", "seq").alias("name"),
-             F.sum("quantity").alias("_q"), F.sum("net").alias("_net"), F.sum("cost").alias("_cost"))
-        .where(F.col("_q") > 0)
+             F.sum("quantity").alias("_q"), F.sum("net").alias("_net"), F.sum("cost").alias("_cost"),
+             F.max("day").alias("_max_day"))
     )
+    if n_days is None:
+        # The largest P&L day, read from the per-product maxima.
+        n_days = grouped.agg(F.coalesce(F.max("_max_day"), F.lit(1)).alias("n")).scalar()
+    n = F.greatest(F.lit(n_days) if isinstance(n_days, int) else n_days, F.lit(1))
+    guide = grouped.where(F.col("_q") > 0)
     dim = skus.select(F.col("sku").alias("_stock_sku"), F.col("available").alias("_available"))
     guide = guide.join(dim, guide["sku"] == dim["_stock_sku"], "left")
     available = F.coalesce(F.col("_available"), F.lit(0).cast("decimal(18,6)"))

@@ -80,3 +80,19 @@ def read_stock_csv(spark: SparkSession, path: str) -> DataFrame:
         src = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
         cols.append(F.coalesce(src, F.lit("")).alias(field.name))
     return raw.select("seq", *cols)
+
+
+def read_kit_file(spark: SparkSession, path: str) -> DataFrame:
+    """The kit cost file as ``(seq, line)`` rows in file order, ready for
+    ``kit_file_records`` (bad bytes are replaced, not fatal)."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    lines = _with_position(raw).select("seq", F.regexp_replace("value", "\r$", "").alias("line"))
+    return lines
+
+
+def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Landed order documents, one JSON text per line, as ``(seq, landed_at,
+    doc)``; a document's landing time is its file's modification time."""
+    raw = spark.read.text(path)
+    return _with_position(raw.withColumn("landed_at", F.col("_metadata.file_modification_time"))).select(
+        "seq", "landed_at", F.col("value").alias("doc"))

@@ -39,3 +39,20 @@ def test_round_trip(spark):
     summary = pnl.pnl_summary(enriched).first()
     # The later billing row sets the cost (10), the cancelled order drops out.
     assert (summary["net"], summary["cost"], summary["orders"]) == (410.0, 120.0, 1)
+
+
+def test_kit_and_document_files(spark):
+    from marginflow.operators.cost_tables import kit_costs
+    from marginflow.sources import documents
+    from marginflow.sources.csv_files import read_kit_file, read_order_documents
+    folder = tempfile.mkdtemp(prefix="files-test-")
+    # Made-up kit file with a tab delimiter and a made-up document file with one bad line.
+    with open(os.path.join(folder, "kits.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Almoxarifado\tCódigo\tCusto unit. líquido\r\nFATURAMENTO\tK1\t\"60,00\"\r\n")
+    with open(os.path.join(folder, "docs.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"orderId": "O1", "items": [{"refId": "A1", "quantity": 1, "sellingPrice": 100}]}\n{"orderId"\n')
+    kits = kit_costs(read_kit_file(spark, os.path.join(folder, "kits.csv"))).collect()
+    assert [(r["sku"], float(r["unit_cost"])) for r in kits] == [("K1", 60.0)]
+    docs = read_order_documents(spark, os.path.join(folder, "docs.json"))
+    assert documents.document_rejects(docs).count() == 1
+    assert documents.flatten_documents(docs).count() == 1
