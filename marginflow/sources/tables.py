@@ -83,6 +83,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows each need real parsing work (text amounts, times, JSON).
+ROW_HEAVY = ("order_lines", "order_docs")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row parsing work every core when the input has fewer splits
+    than the session's parallelism (a small file with one row group is read
+    by one task).  Large inputs already have many splits and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in ROW_HEAVY else df
