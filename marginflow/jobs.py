@@ -20,7 +20,7 @@ from marginflow.operators.cost_tables import CostTables, build_cost_tables, rule
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
                                          published_store)
-from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase, windows
+from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, windows
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
 from marginflow.sources import documents, listing
@@ -170,28 +170,28 @@ def period_product_profitability(spark: SparkSession, folder: str, lo: int = PER
                                  hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """Product profitability for a range of days of month."""
     enriched, costs = _reports_input(spark, folder)
-    return profitability.product_profitability(pnl.day_filter(enriched, lo, hi), costs.skus)
+    return profitability.product_profitability(period.day_window(period.daily_groups(enriched), lo, hi), costs.skus)
 
 
 def period_brand_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
                                hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """Brand profitability for a range of days of month."""
     enriched, costs = _reports_input(spark, folder)
-    return profitability.brand_profitability(pnl.day_filter(enriched, lo, hi), costs.brands)
+    return profitability.brand_profitability(period.day_window(period.daily_groups(enriched), lo, hi), costs.brands)
 
 
 def period_kit_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
                              hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """Kit profitability for a range of days of month."""
     enriched, costs = _reports_input(spark, folder)
-    return profitability.kit_profitability(pnl.day_filter(enriched, lo, hi), costs.skus)
+    return profitability.kit_profitability(period.day_window(period.daily_groups(enriched), lo, hi), costs.skus)
 
 
 def period_purchase_guide(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
                           hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """Purchase guide with the sales rate over a range of days of month."""
     enriched, costs = _reports_input(spark, folder)
-    return purchase.purchase_guide(pnl.day_filter(enriched, lo, hi), costs.skus)
+    return purchase.purchase_guide(period.day_window(period.daily_groups(enriched), lo, hi), costs.skus)
 
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,18 +461,18 @@ def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None
     lookups = cost_lookups(costs)
     shared_dir(spark)
     enriched = enrich_lines(conform_export(_export(spark, folder)), lookups).checkpoint()
-    period = enriched if lo is None or hi is None else pnl.day_filter(enriched, lo, hi)
-    summary = pnl.pnl_summary(period)
-    products = profitability.product_profitability(period, costs.skus)
-    brands = profitability.brand_profitability(period, costs.brands)
-    kits = profitability.kit_profitability(period, costs.skus)
-    guide = purchase.purchase_guide(period, costs.skus)
+    selected = enriched if lo is None or hi is None else pnl.day_filter(enriched, lo, hi)
+    summary = pnl.pnl_summary(selected)
+    products = profitability.product_profitability(selected, costs.skus)
+    brands = profitability.brand_profitability(selected, costs.brands)
+    kits = profitability.kit_profitability(selected, costs.skus)
+    guide = purchase.purchase_guide(selected, costs.skus)
     order_rows = orders.order_summary(enriched)
     reports = {
         "pnl_summary": summary,
         "pnl_statement": pnl.pnl_statement(summary),
         "pnl_bridge": pnl.pnl_bridge(summary),
-        "daily_sales": pnl.daily_sales(period),
+        "daily_sales": pnl.daily_sales(selected),
         "order_summary": order_rows,
         "product_profitability": products,
         "top_products": marketing.top_products(products),
@@ -483,7 +483,7 @@ def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None
         "purchase_guide": guide,
         "stockout_alerts": purchase.stockout_alerts(guide),
         "purchase_list": purchase.purchase_list(guide),
-        "channel_performance": marketing.channel_performance(period),
+        "channel_performance": marketing.channel_performance(selected),
         "payment_mix": orders.payment_mix(order_rows),
         "top_coupons": orders.top_coupons(order_rows),
         "top_states": orders.top_states(order_rows),

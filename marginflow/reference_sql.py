@@ -14,8 +14,9 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
-# Query name -> (its .sql file, what it reads: raw tables, enriched lines,
-# the reports over all lines, or the reports over the period's lines).
+# Query name -> (its .sql file, what it reads: raw tables, parsed order
+# documents, enriched lines, the reports over all lines, or the reports over
+# the period's lines).
 QUERIES = {
     "classify_categories": ("functions/classify_categories.sql", "raw"),
     "normalize_channels": ("functions/normalize_channels.sql", "raw"),
@@ -23,6 +24,11 @@ QUERIES = {
     "upsert_order_lines": ("operators/upsert_order_lines.sql", "raw"),
     "order_listing_scan": ("sources/order_listing_scan.sql", "raw"),
     "table_freshness": ("plans/table_freshness.sql", "raw"),
+    "document_rejects": ("sources/document_rejects.sql", "documents"),
+    "order_document_totals": ("sources/order_document_totals.sql", "documents"),
+    "unfetched_listed_orders": ("sources/unfetched_listed_orders.sql", "documents"),
+    "newest_orders": ("plans/newest_orders.sql", "documents"),
+    "created_window_lines": ("plans/created_window_lines.sql", "enriched"),
     "parse_amounts": ("functions/parse_amounts.sql", "enriched"),
     "localize_order_time": ("functions/localize_order_time.sql", "enriched"),
     "line_enrichment": ("operators/line_enrichment.sql", "enriched"),
@@ -74,6 +80,8 @@ def query_sql(name: str) -> str:
     final = _read(path)
     if reads == "raw":
         return final
+    if reads == "documents":
+        return "WITH " + _read("sources/documents.sql") + "\n" + final
     ctes = [_read("operators/enriched_lines.sql")]
     if reads == "period":
         ctes.append(_read("plans/period_lines.sql"))
