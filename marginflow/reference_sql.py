@@ -28,6 +28,11 @@ QUERIES = {
     "order_document_totals": ("sources/order_document_totals.sql", "documents"),
     "unfetched_listed_orders": ("sources/unfetched_listed_orders.sql", "documents"),
     "newest_orders": ("plans/newest_orders.sql", "documents"),
+    "order_document_ingest": ("sources/order_document_ingest.sql", "documents"),
+    "order_stream_sync": ("streaming/order_stream_sync.sql", "documents"),
+    "incremental_lookback": ("plans/incremental_lookback.sql", "documents"),
+    "today_backfill": ("plans/today_backfill.sql", "documents+enriched"),
+    "sales_export_ingest": ("operators/sales_export_ingest.sql", "enriched"),
     "created_window_lines": ("plans/created_window_lines.sql", "enriched"),
     "parse_amounts": ("functions/parse_amounts.sql", "enriched"),
     "localize_order_time": ("functions/localize_order_time.sql", "enriched"),
@@ -82,6 +87,9 @@ def query_sql(name: str) -> str:
         return final
     if reads == "documents":
         return "WITH " + _read("sources/documents.sql") + "\n" + final
+    if reads == "documents+enriched":
+        return ("WITH " + _read("sources/documents.sql") + ",\n" + _read("operators/enriched_lines.sql")
+                + "\n" + final)
     ctes = [_read("operators/enriched_lines.sql")]
     if reads == "period":
         ctes.append(_read("plans/period_lines.sql"))

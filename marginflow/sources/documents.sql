@@ -31,3 +31,25 @@ doc_totals AS (
     CAST(coalesce(json_array_length(doc, '$.items'), 0) AS INTEGER) AS n_items
   FROM good_docs
 )
+,
+doc_items AS (
+  SELECT d.seq, d.landed_at, d.doc, d.order_id, d.created_ts, unnest(json_extract(d.doc, '$.items[*]')) AS it,
+         CAST(generate_subscripts(json_extract(d.doc, '$.items[*]'), 1) - 1 AS INTEGER) AS item_pos
+  FROM good_docs d
+),
+doc_lines AS (
+  SELECT i.seq, i.item_pos, i.order_id,
+    CASE WHEN i.created_ts IS NOT NULL THEN strftime(i.created_ts, '%Y-%m-%d %H:%M:%S') || 'Z'
+         ELSE coalesce(json_extract_string(i.doc, '$.creationDate'), '') END AS created_raw,
+    t.status,
+    CASE WHEN json_extract_string(it, '$.refId') IS NULL OR json_extract_string(it, '$.refId') = '' THEN coalesce(json_extract_string(it, '$.sellerSku'), '') ELSE json_extract_string(it, '$.refId') END AS sku,
+    coalesce(json_extract_string(it, '$.name'), '') AS sku_name,
+    coalesce(array_to_string(json_extract_string(it, '$.categoryIds[*]'), '/'), '') AS category_path,
+    CAST(coalesce(TRY_CAST(json_extract_string(it, '$.quantity') AS INTEGER), 1) AS INTEGER) AS quantity,
+    CAST(coalesce(TRY_CAST(json_extract_string(it, '$.price') AS DECIMAL(20,2)), 0) / 100 AS DOUBLE) AS list_price,
+    CAST(coalesce(TRY_CAST(json_extract_string(it, '$.sellingPrice') AS DECIMAL(20,2)), 0) / 100 AS DOUBLE) AS selling_price,
+    CAST(coalesce(TRY_CAST(json_extract_string(it, '$.sellingPrice') AS DECIMAL(20,2)), 0) * CAST(coalesce(TRY_CAST(json_extract_string(it, '$.quantity') AS INTEGER), 1) AS INTEGER) / 100 AS DOUBLE) AS line_total,
+    t.payment_value, t.shipping_value, t.order_value, t.discounts, t.promotions, t.coupon, t.payment_method,
+    t.installments, t.utm_source, t.utm_medium, t.utm_campaign, t.state, t.city, i.landed_at, i.created_ts
+  FROM doc_items i JOIN doc_totals t ON i.seq = t.seq
+)
