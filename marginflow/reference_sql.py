@@ -33,6 +33,7 @@ QUERIES = {
     "incremental_lookback": ("plans/incremental_lookback.sql", "documents"),
     "today_backfill": ("plans/today_backfill.sql", "documents+enriched"),
     "sales_export_ingest": ("operators/sales_export_ingest.sql", "enriched"),
+    "live_pnl": ("plans/pnl_summary.sql", "stream report"),
     "created_window_lines": ("plans/created_window_lines.sql", "enriched"),
     "parse_amounts": ("functions/parse_amounts.sql", "enriched"),
     "localize_order_time": ("functions/localize_order_time.sql", "enriched"),
@@ -91,6 +92,9 @@ def query_sql(name: str) -> str:
         return ("WITH " + _read("sources/documents.sql") + ",\n" + _read("operators/enriched_lines.sql")
                 + "\n" + final)
     ctes = [_read("operators/enriched_lines.sql")]
+    if reads == "stream report":
+        ctes = [_read("sources/documents.sql"), _read("streaming/live_pnl.sql")] + ctes
+        reads = "report"
     if reads == "period":
         ctes.append(_read("plans/period_lines.sql"))
         ctes.append("report_lines AS (SELECT * FROM enriched_period)")
