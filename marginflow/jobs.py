@@ -87,7 +87,7 @@ def monthly_pnl(spark: SparkSession, folder: str) -> DataFrame:
 def period_pnl_summary(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
                        hi: int = PERIOD_DAYS[1]) -> DataFrame:
     """P&L for a range of days of month."""
-    return pnl.period_pnl_summary(enriched_lines(spark, folder), lo, hi)
+    return period.period_pnl_summary(enriched_lines(spark, folder), lo, hi)
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,3 +40,40 @@ def day_window(groups: DataFrame, lo: int, hi: int) -> DataFrame:
     ).alias("d")).scalar()
     keep_all = (days["n"] < 2) | ((F.lit(lo) == days["lo"]) & (F.lit(hi) == days["hi"]))
     return groups.where(keep_all | F.col("day").between(lo, hi))
+
+
+def order_day_groups(enriched: DataFrame) -> DataFrame:
+    """All lines (gifts included) summed per order and day: P&L sums, the
+    giveaway cost and whether the group holds any P&L line."""
+    pl = is_pl()
+    giveaway = pl & (F.col("net") == 0) & (F.col("cost") > 0)
+    return materialize(
+        enriched.groupBy("order_id", "day").agg(
+            F.sum(F.when(pl, F.col("gross"))).alias("gross"),
+            F.sum(F.when(pl, F.col("net"))).alias("net"),
+            F.sum(F.when(pl, F.col("cost"))).alias("cost"),
+            F.sum(F.when(giveaway, F.col("cost"))).alias("giveaway"),
+            F.max(pl).alias("has_pl"),
+        )
+    )
+
+
+def period_pnl_summary(enriched: DataFrame, lo: int, hi: int) -> DataFrame:
+    """P&L of the period's lines in one pass over the lines: the (order, day)
+    groups give the P&L days for the slider rule and, once filtered, the sums,
+    the distinct orders and the largest kept P&L day."""
+    from marginflow.plans.pnl import PNL_COLUMNS, _pnl_finish
+
+    groups = order_day_groups(enriched)
+    days = groups.where("has_pl").agg(F.struct(
+        F.count_distinct("day").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")
+    ).alias("d")).scalar()
+    keep_all = (days["n"] < 2) | ((F.lit(lo) == days["lo"]) & (F.lit(hi) == days["hi"]))
+    kept = groups.where(keep_all | F.col("day").between(lo, hi))
+    agg = kept.agg(
+        F.sum("gross").alias("_gross"), F.sum("net").alias("_net"), F.sum("cost").alias("_cost"),
+        F.sum("giveaway").alias("_giveaway"), F.count_distinct("order_id").alias("orders"),
+        F.max(F.when(F.col("has_pl"), F.col("day"))).alias("_max_day"),
+    )
+    return _pnl_finish(agg).select(F.lit(lo).cast("int").alias("lo"), F.lit(hi).cast("int").alias("hi"),
+                                   *PNL_COLUMNS)

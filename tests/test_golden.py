@@ -5,7 +5,7 @@ import pytest
 from marginflow.operators.cost_tables import build_cost_tables
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import conform_export, enrich_lines
-from marginflow.plans import audit, marketing, orders, pnl, profitability, purchase
+from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase
 
 from helpers import kit_lines, ledger, order_lines, overrides, promo_row, promo_sheet
 
@@ -54,6 +54,8 @@ def test_period(shop):
     assert (r["net"], r["cost"], r["orders"], r["n_days"]) == (290.0, 200.0, 3, 10)
     full = pnl.period_pnl_summary(enriched, 5, 10).first()
     assert full["net"] == 500.0 and full["orders"] == 5
+    for lo, hi in ((6, 10), (5, 10), (7, 7)):
+        assert period.period_pnl_summary(enriched, lo, hi).first() == pnl.period_pnl_summary(enriched, lo, hi).first()
 
 
 def test_products_and_guide(shop):
