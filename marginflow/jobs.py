@@ -19,7 +19,7 @@ from marginflow.operators import upsert
 from marginflow.operators.cost_tables import CostTables, build_cost_tables, rule_calendar
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
-                                         published_store)
+                                         published_store, write_order_store)
 from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, windows
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
@@ -260,10 +260,7 @@ def sales_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the export into a typed order-line store partitioned by local
     order date; a rerun replaces the store.  Returns the stored lines."""
     store = run_dir(spark, "order-lines") + "/store"
-    typed = conform_export(_export(spark, folder))
-    typed.write.mode("overwrite").partitionBy("order_date").parquet(store)
-    stored = spark.read.schema(typed.schema).parquet(store)
-    return published_store(stored)
+    return published_store(write_order_store(conform_export(_export(spark, folder)), store))
 
 
 # ---------------------------------------------------------------------------

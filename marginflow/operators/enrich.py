@@ -123,3 +123,13 @@ def published_store(typed: DataFrame) -> DataFrame:
         F.col(c).cast("double").alias(c) if c in AMOUNT_COLUMNS else F.col(c)
         for c in CONFORMED_COLUMNS
     ])
+
+
+def write_order_store(typed: DataFrame, path: str) -> DataFrame:
+    """Write typed order lines as a store partitioned by local order date.
+
+    A rerun replaces the whole store rather than appending to it.  Returns the
+    store as read back with its declared schema.
+    """
+    typed.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)
