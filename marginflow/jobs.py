@@ -60,10 +60,6 @@ def pnl_summary(spark: SparkSession, folder: str) -> DataFrame:
 PERIOD_DAYS = (10, 20)
 
 
-def _skus(spark: SparkSession, folder: str, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    return load_cost_tables(spark, folder, rules).skus
-
-
 def pnl_statement(spark: SparkSession, folder: str) -> DataFrame:
     """The P&L statement's six rows."""
     return pnl.pnl_statement(pnl.pnl_summary(enriched_lines(spark, folder)))
