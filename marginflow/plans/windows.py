@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginflow.functions.amounts import AMOUNT, parse_amount_sql
 from marginflow.functions.text import blank_missing_sql
 from marginflow.functions.timeparse import add_created_parts
-from marginflow.operators.upsert import upsert_order_lines
+from marginflow.operators.upsert import keep_latest
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.sources.documents import flatten_documents, good_documents
 
@@ -92,12 +92,14 @@ def today_backfill(export: DataFrame, docs: DataFrame, as_of: Column,
                    rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Merge the local day's order documents into the stored export lines.
 
-    Old rows are the export's current lines (``upsert_order_lines``, code as
-    landed); new rows are document lines created between local midnight and
-    ``as_of``, ordered after every old row.  Per (order, code) the last row
-    wins; nothing is deleted.
+    Old rows are the export's lines (code as landed); new rows are document
+    lines created between local midnight and ``as_of``, ordered after every
+    old row.  Per (order, code) the last row wins and nothing is deleted.
+    Because every new row ranks after every old one, a single keep-last window
+    over both gives the same result as first reducing the export to its
+    current lines and then merging.
     """
-    old = upsert_order_lines(export).selectExpr(
+    old = export.selectExpr(
         "order_id", "sku_raw AS sku", "'export' AS source", "seq AS src_seq", "0 AS _rank",
         "seq AS _seq", "0 AS _pos",
         *[f"{blank_missing_sql(c)} AS {c}" for c in ("status", "created_raw", "sku_name")],
@@ -107,9 +109,7 @@ def today_backfill(export: DataFrame, docs: DataFrame, as_of: Column,
         "order_id", "sku", "'document' AS source", "seq AS src_seq", "1 AS _rank", "seq AS _seq",
         "item_pos AS _pos", "status", "created_raw", "sku_name",
         f"CAST(quantity AS {AMOUNT}) AS quantity", "line_total")
-    w = Window.partitionBy("order_id", "sku").orderBy(F.col("_rank").desc(), F.col("_seq").desc(),
-                                                      F.col("_pos").desc())
-    merged = old.unionByName(new).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    merged = keep_latest(old.unionByName(new), ["order_id", "sku"], ["_rank", "_seq", "_pos"])
     return merged.selectExpr(
         "coalesce(order_id, '') AS order_id", "coalesce(sku, '') AS sku", "source", "src_seq",
         "status", "created_raw", "sku_name",
