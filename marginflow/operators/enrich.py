@@ -128,8 +128,10 @@ def published_store(typed: DataFrame) -> DataFrame:
 def write_order_store(typed: DataFrame, path: str) -> DataFrame:
     """Write typed order lines as a store partitioned by local order date.
 
-    A rerun replaces the whole store rather than appending to it.  Returns the
-    store as read back with its declared schema.
+    A rerun replaces the whole store rather than appending to it.  The
+    rebalance hint lets adaptive execution gather each date's rows into
+    well-sized files and split a date that is too large for one task.  Returns
+    the store as read back with its declared schema.
     """
-    typed.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    typed.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(path)
     return typed.sparkSession.read.schema(typed.schema).parquet(path)
