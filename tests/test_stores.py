@@ -34,3 +34,14 @@ def test_cost_snapshot_round_trip(spark, data_dir):
     # Promotion priority survives: the same seq order per code.
     assert [r["seq"] for r in back["promos"].orderBy("sku_key", "seq").collect()] == \
            [r["seq"] for r in costs.promos.orderBy("sku_key", "seq").collect()]
+
+
+def test_dashboard_report_set(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="dashboard-test-") + "/reports"
+    index = {r["report"]: r for r in jobs.dashboard_report_set(spark, folder, out=out).collect()}
+    assert len(index) == 19 and index["pnl_summary"]["rows"] == 1
+    written = spark.read.parquet(index["pnl_summary"]["path"]).first()
+    assert written == jobs.pnl_summary(spark, folder).first()
+    products = spark.read.parquet(index["product_profitability"]["path"])
+    assert same_rows(products, jobs.product_profitability(spark, folder))
