@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -36,8 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  Only when none is configured, as in a local test
-    session, a fresh folder is made and registered as the checkpoint folder.
+    ``setCheckpointDir``).  Where none is configured, a local session, whose
+    one machine is the whole cluster, gets a fresh temporary folder; any other
+    raises an error, because its executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,16 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="marginflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """The path of a new, unique folder under the shared folder; what is written there makes it."""
+    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
