@@ -26,7 +26,7 @@ from marginflow.rules import DEFAULT_RULES
 _ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
         r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
         r"(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
 _ZONED = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 # Parser patterns; every text gets an explicit zone before parsing.

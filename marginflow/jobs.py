@@ -25,7 +25,7 @@ from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
 from marginflow.sources import documents, listing
 from marginflow.sources.snapshot import read_snapshot, write_snapshot
-from marginflow.sources.tables import read_table
+from marginflow.sources.tables import read_table, table_path
 from marginflow.streaming import sync
 
 
@@ -418,8 +418,7 @@ def today_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def _run_sync(spark: SparkSession, folder: str, with_pnl: bool):
     paths = sync.SyncPaths(run_dir(spark, "order-sync"))
     lookups = cost_lookups(load_cost_tables(spark, folder)) if with_pnl else None
-    query = sync.start_order_sync(spark, folder, paths, file_glob="order_docs.parquet", once=True,
-                                  lookups=lookups)
+    query = sync.start_order_sync(spark, table_path(folder, "order_docs"), paths, once=True, lookups=lookups)
     query.awaitTermination()
     return paths
 
@@ -447,14 +446,15 @@ def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None
 
     The enriched lines are computed once and checkpointed to the shared
     folder, then each report is written under ``out`` (a new folder under the
-    shared folder by default).  With ``lo``/``hi`` the period reports use that
-    day range.  Returns one row per report: its name, path and row count.
+    shared folder by default).  With ``lo`` or ``hi`` the period reports use the
+    days of month from ``lo`` (or the 1st) to ``hi`` (or the last).  Returns one row per report: its name, path and row count.
     """
     costs = load_cost_tables(spark, folder)
     lookups = cost_lookups(costs)
     shared_dir(spark)
     enriched = enrich_lines(conform_export(_export(spark, folder)), lookups).checkpoint()
-    selected = enriched if lo is None or hi is None else pnl.day_filter(enriched, lo, hi)
+    whole = lo is None and hi is None
+    selected = enriched if whole else pnl.day_filter(enriched, 1 if lo is None else lo, 31 if hi is None else hi)
     summary = pnl.pnl_summary(selected)
     products = profitability.product_profitability(selected, costs.skus)
     brands = profitability.brand_profitability(selected, costs.brands)

@@ -51,7 +51,7 @@ conformed_v AS (
     (CASE WHEN regexp_matches(shipping_value__n, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN coalesce(TRY_CAST(shipping_value__n AS DECIMAL(18,6)), TRY_CAST(TRY_CAST(shipping_value__n AS DOUBLE) AS DECIMAL(18,6)), 0) ELSE CAST(0 AS DECIMAL(18,6)) END) AS shipping_value,
     (CASE WHEN regexp_matches(order_total__n, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN coalesce(TRY_CAST(order_total__n AS DECIMAL(18,6)), TRY_CAST(TRY_CAST(order_total__n AS DOUBLE) AS DECIMAL(18,6)), 0) ELSE CAST(0 AS DECIMAL(18,6)) END) AS order_total,
     (CASE WHEN regexp_matches(discount_total__n, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN coalesce(TRY_CAST(discount_total__n AS DECIMAL(18,6)), TRY_CAST(TRY_CAST(discount_total__n AS DOUBLE) AS DECIMAL(18,6)), 0) ELSE CAST(0 AS DECIMAL(18,6)) END) AS discount_total,
-    (CASE WHEN regexp_matches(created_raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND ((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 12, 2) AS INTEGER) ELSE 0 END) < 24 AND (CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 15, 2) AS INTEGER) ELSE 0 END) < 60 AND (CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) AND substr(created_raw, 17, 1) = ':' THEN CAST(substr(created_raw, 18, 2) AS INTEGER) ELSE 0 END) < 60) THEN CAST(TRY_CAST(substr(created_raw, 1, 10) AS DATE) AS TIMESTAMP) + to_hours((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 12, 2) AS INTEGER) ELSE 0 END)) + to_minutes((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 15, 2) AS INTEGER) ELSE 0 END)) + to_seconds((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) AND substr(created_raw, 17, 1) = ':' THEN CAST(substr(created_raw, 18, 2) AS INTEGER) ELSE 0 END)) + to_microseconds(CAST(rpad(left(regexp_extract(created_raw, '\.([0-9]+)', 1), 6), 6, '0') AS INTEGER)) - to_minutes((CASE WHEN regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 2, 2) AS INTEGER) * 60 + CAST(substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 5, 2) AS INTEGER)) END)) WHEN regexp_matches(created_raw, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$') AND (CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[1] AS INTEGER) < 24 AND CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[2] AS INTEGER) < 60 AND coalesce(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[3] AS INTEGER), 0) < 60) THEN CAST(coalesce(TRY_CAST(string_split(string_split(created_raw, ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[1], 2, '0') || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[2], 2, '0') AS DATE), TRY_CAST(string_split(string_split(created_raw, ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[2], 2, '0') || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[1], 2, '0') AS DATE)) AS TIMESTAMP) + to_hours(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[1] AS INTEGER)) + to_minutes(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[2] AS INTEGER)) + to_seconds(coalesce(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[3] AS INTEGER), 0)) END) AS created_ts
+    (CASE WHEN regexp_matches(created_raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND ((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 12, 2) AS INTEGER) ELSE 0 END) < 24 AND (CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 15, 2) AS INTEGER) ELSE 0 END) < 60 AND (CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) AND substr(created_raw, 17, 1) = ':' THEN CAST(substr(created_raw, 18, 2) AS INTEGER) ELSE 0 END) < 60) THEN CAST(TRY_CAST(substr(created_raw, 1, 10) AS DATE) AS TIMESTAMP) + to_hours((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 12, 2) AS INTEGER) ELSE 0 END)) + to_minutes((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) THEN CAST(substr(created_raw, 15, 2) AS INTEGER) ELSE 0 END)) + to_seconds((CASE WHEN (length(created_raw) >= 16 AND substr(created_raw, 11, 1) IN ('T', ' ')) AND substr(created_raw, 17, 1) = ':' THEN CAST(substr(created_raw, 18, 2) AS INTEGER) ELSE 0 END)) + to_microseconds(CAST(rpad(left(regexp_extract(created_raw, '\.([0-9]+)', 1), 6), 6, '0') AS INTEGER)) - to_minutes((CASE WHEN regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 2, 2) AS INTEGER) * 60 + CAST(substr(regexp_extract(created_raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 5, 2) AS INTEGER)) END)) WHEN regexp_matches(created_raw, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$') AND (CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[1] AS INTEGER) < 24 AND CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[2] AS INTEGER) < 60 AND coalesce(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[3] AS INTEGER), 0) < 60) THEN CAST(coalesce(TRY_CAST(string_split(string_split(created_raw, ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[1], 2, '0') || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[2], 2, '0') AS DATE), TRY_CAST(string_split(string_split(created_raw, ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[2], 2, '0') || '-' || lpad(string_split(string_split(created_raw, ' ')[1], '/')[1], 2, '0') AS DATE)) AS TIMESTAMP) + to_hours(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[1] AS INTEGER)) + to_minutes(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[2] AS INTEGER)) + to_seconds(coalesce(CAST(string_split(coalesce(string_split(created_raw, ' ')[2], '0:00'), ':')[3] AS INTEGER), 0)) END) AS created_ts
   FROM conformed_n
 ),
 conformed_lines AS (

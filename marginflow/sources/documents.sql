@@ -9,7 +9,7 @@ docs_classified AS (
   FROM order_docs
 ),
 good_docs AS (
-  SELECT seq, landed_at, doc, json_extract_string(doc, '$.orderId') AS order_id, (CASE WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN (CASE WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND ((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 12, 2) AS INTEGER) ELSE 0 END) < 24 AND (CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 15, 2) AS INTEGER) ELSE 0 END) < 60 AND (CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 17, 1) = ':' THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 18, 2) AS INTEGER) ELSE 0 END) < 60) THEN CAST(TRY_CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 1, 10) AS DATE) AS TIMESTAMP) + to_hours((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 12, 2) AS INTEGER) ELSE 0 END)) + to_minutes((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 15, 2) AS INTEGER) ELSE 0 END)) + to_seconds((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 17, 1) = ':' THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 18, 2) AS INTEGER) ELSE 0 END)) + to_microseconds(CAST(rpad(left(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '\.([0-9]+)', 1), 6), 6, '0') AS INTEGER)) - to_minutes((CASE WHEN regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 2, 2) AS INTEGER) * 60 + CAST(substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 5, 2) AS INTEGER)) END)) WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$') AND (CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[1] AS INTEGER) < 24 AND CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[2] AS INTEGER) < 60 AND coalesce(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[3] AS INTEGER), 0) < 60) THEN CAST(coalesce(TRY_CAST(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[1], 2, '0') || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[2], 2, '0') AS DATE), TRY_CAST(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[2], 2, '0') || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[1], 2, '0') AS DATE)) AS TIMESTAMP) + to_hours(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[1] AS INTEGER)) + to_minutes(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[2] AS INTEGER)) + to_seconds(coalesce(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[3] AS INTEGER), 0)) END) END) AS created_ts
+  SELECT seq, landed_at, doc, json_extract_string(doc, '$.orderId') AS order_id, (CASE WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN (CASE WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AND ((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 12, 2) AS INTEGER) ELSE 0 END) < 24 AND (CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 15, 2) AS INTEGER) ELSE 0 END) < 60 AND (CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 17, 1) = ':' THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 18, 2) AS INTEGER) ELSE 0 END) < 60) THEN CAST(TRY_CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 1, 10) AS DATE) AS TIMESTAMP) + to_hours((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 12, 2) AS INTEGER) ELSE 0 END)) + to_minutes((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 15, 2) AS INTEGER) ELSE 0 END)) + to_seconds((CASE WHEN (length(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) >= 16 AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 11, 1) IN ('T', ' ')) AND substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 17, 1) = ':' THEN CAST(substr(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 18, 2) AS INTEGER) ELSE 0 END)) + to_microseconds(CAST(rpad(left(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '\.([0-9]+)', 1), 6), 6, '0') AS INTEGER)) - to_minutes((CASE WHEN regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1) IN ('', 'Z') THEN 0 ELSE (CASE WHEN substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END) * (CAST(substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 2, 2) AS INTEGER) * 60 + CAST(substr(regexp_extract(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 5, 2) AS INTEGER)) END)) WHEN regexp_matches(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$') AND (CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[1] AS INTEGER) < 24 AND CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[2] AS INTEGER) < 60 AND coalesce(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[3] AS INTEGER), 0) < 60) THEN CAST(coalesce(TRY_CAST(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[1], 2, '0') || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[2], 2, '0') AS DATE), TRY_CAST(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[3] || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[2], 2, '0') || '-' || lpad(string_split(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[1], '/')[1], 2, '0') AS DATE)) AS TIMESTAMP) + to_hours(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[1] AS INTEGER)) + to_minutes(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[2] AS INTEGER)) + to_seconds(coalesce(CAST(string_split(coalesce(string_split(regexp_replace(json_extract_string(doc, '$.creationDate'), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), ' ')[2], '0:00'), ':')[3] AS INTEGER), 0)) END) END) AS created_ts
   FROM docs_classified WHERE reason IS NULL
 ),
 doc_totals AS (

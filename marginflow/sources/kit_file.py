@@ -35,10 +35,13 @@ def kit_file_records(lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> Data
 
     Only the header line (the lowest ``seq``) is read on the driver, to learn
     the delimiter, as a CSV reader reads a file's header; the records are
-    parsed by Spark.  A header that fits no delimiter gives no records.
+    parsed by Spark.  A header that no delimiter splits into the expected
+    names raises an error; a table without lines has no records.
     """
     head = lines.orderBy("seq").limit(1).collect()
     layout = detect_layout(head[0]["line"] or "", rules) if head else None
+    if head and layout is None:
+        raise ValueError(f"the kit file's header does not have the columns {rules.kit_file_columns}: {head[0]['line']!r}")
     if layout is None:
         return lines.sparkSession.createDataFrame([], "seq bigint, code string, warehouse string, cost_text string")
     sep, pos = layout

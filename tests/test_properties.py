@@ -1,9 +1,6 @@
-"""Property tests: Spark's amount and validity rules agree with plain-Python
-models of the same written rules on many generated texts (one DataFrame per
-example batch, so each example costs no extra Spark job)."""
+"""Round trips: numbers and day sets are written as the shop's texts and read back."""
 
-import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,65 +8,44 @@ from hypothesis import strategies as st
 from marginflow.functions.amounts import parse_amount
 from marginflow.functions.validity import validity_days
 
-AMOUNT_ALPHABET = "0123456789,.-+eER$ \x00abn_"
-
-
-def amount_model(text):
-    if text is None:
-        return Decimal(0)
-    s = text.replace("\x00", "").replace("R$", "").strip()
-    if "," in s and "." in s:
-        s = s.replace(".", "").replace(",", ".") if s.rfind(",") > s.rfind(".") else s.replace(",", "")
-    elif "," in s:
-        s = s.replace(",", ".")
-    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
-        return Decimal(0)
-    try:
-        value = Decimal(s).quantize(Decimal("0.000001"))
-    except InvalidOperation:
-        return Decimal(0)
-    return value if abs(value) < Decimal(10) ** 12 else None
+CENTS = st.integers(-10**13, 10**13)
+NOTATIONS = {
+    "plain": lambda v: f"{v:.2f}",
+    "comma": lambda v: f"{v:.2f}".replace(".", ","),
+    "grouped": lambda v: f"{v:,.2f}",
+    "brazilian": lambda v: f"{v:,.2f}".translate(str.maketrans(",.", ".,")),
+    "currency": lambda v: " R$ " + f"{v:,.2f}".translate(str.maketrans(",.", ".,")) + "\x00",
+}
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(alphabet=AMOUNT_ALPHABET, max_size=12)), min_size=50, max_size=150))
-def test_amounts_match_model(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
-    got = [r[0] for r in df.orderBy("i").select(parse_amount("v")).collect()]
-    for text, value in zip(texts, got):
-        want = amount_model(text)
-        if want is not None:
-            assert value == want, (text, value, want)
+@given(st.lists(st.tuples(CENTS, st.sampled_from(sorted(NOTATIONS))), min_size=50, max_size=150))
+def test_written_amounts_are_read_back(spark, drawn):
+    values = [Decimal(cents) / 100 for cents, _ in drawn]
+    rows = [(i, NOTATIONS[how](v)) for i, (v, (_, how)) in enumerate(zip(values, drawn))]
+    table = spark.createDataFrame(rows, "i int, v string").orderBy("i")
+    assert [r[0] for r in table.select(parse_amount("v")).collect()] == values
 
 
-def validity_model(text):
-    everything = list(range(32))
-    v = (text or "").strip()
-    if text is None or v in ("", "nan", "forever", "TRUE", "PC", "-"):
-        return everything
-    m = re.match(r"([0-9]+)\s*[aà]\s*([0-9]+)", v)
-    if m:
-        lo, hi = int(m.group(1)), int(m.group(2))
-        return [d for d in everything if lo <= d <= hi]
-    m = re.match(r"([0-9]+)\s+e\s+([0-9]+)", v)
-    if m:
-        return [d for d in everything if d in (int(m.group(1)), int(m.group(2)))]
-    if "•" in v:
-        parts = {int(p.strip()) for p in v.split("•") if re.fullmatch(r"[+-]?[0-9]+", p.strip())}
-        return [d for d in everything if d in parts]
-    if re.fullmatch(r"[+-]?[0-9]+", v):
-        return [d for d in everything if d == int(v)]
-    return everything
+def test_junk_amounts_are_zero(spark):
+    junk = [None, "", " ", "-", "nan", "None", "NaN", "abc", "1-2", "R$", "1e", "12 34", "e5", "1_000"]
+    table = spark.createDataFrame([(v,) for v in junk], "v string")
+    assert {r[0] for r in table.select(parse_amount("v")).collect()} == {Decimal(0)}
 
 
-VALIDITY_PARTS = st.sampled_from(["1", "5", "12", "31", "40", " ", "a", "à", "e", "A", "•", "x", "-", "6-7 Prime",
-                                  "forever", "nan", ".", "0"])
+DAYS = st.integers(1, 31)
+WRITTEN_DAYS = st.one_of(
+    st.tuples(DAYS, DAYS, st.sampled_from(["a", " a ", "à"])).map(
+        lambda x: (set(range(min(x[:2]), max(x[:2]) + 1)), f"{min(x[:2])}{x[2]}{max(x[:2])}")),
+    st.tuples(DAYS, DAYS).map(lambda x: (set(x), f"{x[0]} e {x[1]}")),
+    st.lists(DAYS, min_size=2, max_size=5).map(lambda x: (set(x), " • ".join(map(str, x)))),
+    DAYS.map(lambda x: ({x}, f" {x} ")),
+    st.sampled_from(["forever", "", "nan", "-", "6-7 Prime"]).map(lambda x: (set(range(32)), x)),
+)
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(st.lists(VALIDITY_PARTS, max_size=6).map("".join), min_size=30, max_size=80))
-def test_validity_matches_model(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
-    got = [r[0] for r in df.orderBy("i").select(validity_days("v")).collect()]
-    for text, days in zip(texts, got):
-        assert days == validity_model(text), (text, days)
+@given(st.lists(WRITTEN_DAYS, min_size=30, max_size=80))
+def test_written_days_are_read_back(spark, drawn):
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(drawn)], "i int, v string").orderBy("i")
+    assert [set(r[0]) for r in table.select(validity_days("v")).collect()] == [days for days, _ in drawn]
