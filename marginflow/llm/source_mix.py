@@ -60,9 +60,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
             if c not in ("size", "source_size", "target", "copies", "part")]
     rows = docs.select(*keep, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        F.col("source").alias("_source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_draw"))
-    rows = save_table(rows, "sized")
+    sized = save_table(rows.select("_source", "_draw", "size"), "sized")  # texts are read again, not stored again
     bucket = F.shiftright("_draw", 64 - BUCKET_BITS)
-    ranges = save_table(rows.groupBy("_source", bucket.alias("_range")).agg(F.sum("size").alias("words")), "ranges")
+    ranges = save_table(sized.groupBy("_source", bucket.alias("_range")).agg(F.sum("size").alias("words")), "ranges")
 
     sources = numbered(ranges.groupBy("_source").agg(F.sum("words").alias("size")), [F.col("_source").asc_nulls_last()])
     turn = F.array(*map(F.lit, weights))
@@ -85,7 +85,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
 
     last_range = where_rest_ends(same_source(ranges, sources.select("_source", "_rest")).withColumn("_before", F.lit(0)),
                                  "_range").select("_source", F.col("_range").alias("_last"), "_rest", "_before")
-    draws = same_source(rows.select("_source", "_draw", "size"), last_range, bucket == F.col("_last")).groupBy(
+    draws = same_source(sized, last_range, bucket == F.col("_last")).groupBy(
         "_source", "_draw", "_rest", "_before").agg(F.sum("size").alias("words"), F.count("*").alias("_rows"))
     ends = where_rest_ends(draws, "_draw").select(
         "_source", F.col("_draw").alias("_end"), F.expr("(_rest - _before) div _rows").alias("_part"))
