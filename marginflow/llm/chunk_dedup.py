@@ -8,8 +8,6 @@ first one stays, in the order of documents and places.
 
 from __future__ import annotations
 
-from zlib import crc32
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,7 +19,7 @@ from marginflow.llm.texts import Texts, chunks
 
 GEAR = np.random.default_rng(9).integers(0, 2**16, 256, dtype=np.uint16)
 REACH = 20  # a chunk begins where the hash is lowest within this many bytes to both sides
-CHUNKS = "place int, start int, end int, n_words int, digest long, check int"
+CHUNKS = "start int, end int, n_words int, digest long"
 
 
 def chunk_starts(texts: Texts) -> np.ndarray:
@@ -50,7 +48,7 @@ def chunk_starts(texts: Texts) -> np.ndarray:
 
 
 def chunk_table(docs: DataFrame, key: str) -> DataFrame:
-    """All chunks of all whole texts: key, place (its number in the text), start and end in code points, words, digest."""
+    """All chunks of all whole texts: key, start and end in code points, words and digest."""
     def run(batches):
         for batch in batches:
             done = 0
@@ -58,17 +56,14 @@ def chunk_table(docs: DataFrame, key: str) -> DataFrame:
                 starts = chunk_starts(texts)
                 ends = np.append(starts[1:], len(texts.data))[: len(starts)]
                 owner = np.searchsorted(texts.bounds, starts, "right") - 1
-                first = np.searchsorted(owner, owner)
                 points = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
                 before = points[texts.bounds[owner]]
-                raw = texts.data.tobytes()
-                check = np.array([crc32(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint32)
                 words = np.searchsorted(texts.starts, ends) - np.searchsorted(texts.starts, starts)
-                columns = [np.arange(len(starts)) - first, points[starts] - before, points[ends] - before, words]
+                columns = [points[starts] - before, points[ends] - before, words]
                 yield pa.RecordBatch.from_arrays(
                     [batch[key].take(pa.array(owner + done)), *[pa.array(c.astype(np.int32)) for c in columns],
-                     pa.array(texts.span_hashes(starts, ends).view(np.int64)), pa.array(check.view(np.int32))],
-                    [key, "place", "start", "end", "n_words", "digest", "check"])
+                     pa.array(texts.span_hashes(starts, ends).view(np.int64))],
+                    [key, "start", "end", "n_words", "digest"])
                 done += len(texts)
 
     kind = dict(docs.dtypes)[key]
@@ -84,12 +79,14 @@ def repeated_passages(docs: DataFrame, min_words: int, key: str = "doc_id") -> D
     null key are left out, as they could not be named.
     """
     found = save_table(chunk_table(docs.where(F.col(key).isNotNull()), key), "chunks")
-    kept = (found.groupBy("digest", "check").agg(F.min(F.struct(key, "place")).alias("first"), F.count("*").alias("n"))
+    kept = (found.groupBy("digest").agg(F.min(F.struct(key, "start")).alias("first"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
-    again = found.join(kept, ["digest", "check"]).where(F.struct(key, "place") != F.col("first"))
-    # Neighbouring repeated chunks make one passage: their places grow in step with their row numbers.
-    run = F.col("place") - F.row_number().over(Window.partitionBy(key).orderBy("place"))
-    return (again.select(key, "start", "end", "n_words", F.col(f"first.{key}").alias("first_key"), run.alias("run"))
+    # Two texts with one digest by chance do no harm: a single chunk is too short to be a passage.
+    again = found.join(kept, "digest").where(F.struct(key, "start") != F.col("first"))
+    in_text = Window.partitionBy(key).orderBy("start")
+    gap = (F.col("start") != F.lag("end", 1, -1).over(in_text)).cast("int")
+    return (again.select(key, "start", "end", "n_words", F.col(f"first.{key}").alias("first_key"), gap.alias("gap"))
+            .withColumn("run", F.sum("gap").over(in_text))
             .groupBy(key, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                      F.sum("n_words").alias("n_words"), F.min("first_key").alias("first_key"))
             .where(F.col("n_words") >= min_words).drop("run"))
