@@ -20,20 +20,21 @@ _PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _COMMA_LAST = r",[^.]*$"
 
 
-def parse_amount_sql(x: str) -> str:
+def parse_amount_sql(x: str, kind: str = AMOUNT) -> str:
     """SQL text reading one text expression as a number; junk gives 0.
 
     NUL characters and every ``R$`` are removed and the text is trimmed.  With
     both separators present, the later one is the decimal mark and the other
     is dropped; a lone ``,`` is the decimal mark; a lone ``.`` is kept, so
-    ``1.234`` is 1.234.  The result must then be a plain number.
+    ``1.234`` is 1.234.  The result must then be a plain number.  ``kind`` is
+    the type returned; numbers beyond its range give 0.
     """
     s = strip_ws_sql(f"replace(replace({x}, '\\u0000', ''), 'R$', '')")
     # Comma last (or only commas): drop dots, comma becomes the point.
     # Otherwise (dot last, or no comma): drop commas.
     norm = f"(CASE WHEN {s} RLIKE r'{_COMMA_LAST}' THEN translate({s}, ',.', '.') ELSE translate({s}, ',', '') END)"
-    return (f"coalesce(CASE WHEN {norm} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({norm} AS {AMOUNT}) END, "
-            f"CAST(0 AS {AMOUNT}))")
+    return (f"coalesce(CASE WHEN {norm} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({norm} AS {kind}) END, "
+            f"CAST(0 AS {kind}))")
 
 
 def parse_amount(col: str) -> Column:

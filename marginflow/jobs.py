@@ -3,7 +3,8 @@ returns the job's result as a DataFrame.
 
 The folder holds one Parquet table per raw input (``order_lines``,
 ``order_docs``, ``listing_pages``, ``stock_ledger``, ``kit_cost_lines``,
-``promo_sheet``, ``cost_overrides``).  Jobs that write (stores, snapshots,
+``promo_sheet``, ``cost_overrides``, and the uploaded files
+``order_lines_csv`` and ``stock_ledger_csv``).  Jobs that write (stores, snapshots,
 streams) write under the session's shared checkpoint folder.
 """
 
@@ -16,14 +17,15 @@ from marginflow.functions.amounts import parse_amount_sql
 from marginflow.functions.labels import category_sql, channel_sql, coupon_group_sql
 from marginflow.functions.timeparse import add_created_parts
 from marginflow.operators import upsert
-from marginflow.operators.cost_tables import CostTables, build_cost_tables, rule_calendar
+from marginflow.operators.cost_tables import (CostTables, brand_stock, build_cost_tables, rule_calendar,
+                                              sku_dimension)
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
                                          published_store, write_order_store)
-from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, windows
+from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, reconcile, windows
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
-from marginflow.sources import documents, listing
+from marginflow.sources import documents, listing, uploads
 from marginflow.sources.snapshot import read_snapshot, write_snapshot
 from marginflow.sources.tables import read_table, table_path
 from marginflow.streaming import sync
@@ -221,7 +223,7 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
 def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The export's eight money and quantity columns read as numbers."""
     return _export(spark, folder).selectExpr(
-        "seq", *[f"CAST({parse_amount_sql(c)} AS double) AS {c}" for c in AMOUNT_COLUMNS])
+        "seq", *[f"{parse_amount_sql(c, 'double')} AS {c}" for c in AMOUNT_COLUMNS])
 
 
 def localize_order_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +261,21 @@ def sales_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return published_store(write_order_store(conform_export(_export(spark, folder)), store))
 
 
+def sales_csv_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load uploaded sales export files into a typed order-line store
+    partitioned by local order date (a new one by default).
+
+    Records that the store already has are not added again, so a file may be
+    loaded twice.  Returns the stored lines.
+    """
+    raw = uploads.sales_records(read_table(spark, folder, "order_lines_csv"))
+    typed = upsert.add_missing(
+        conform_export(raw, keep=("file_id",)), store or run_dir(spark, "uploaded-lines") + "/store",
+        ["file_id", "seq"], "order_date")
+    lines = published_store(typed, keep=("file_id",)).drop("ingested_at")
+    return lines.select("seq", "file_id", *[c for c in lines.columns if c not in ("seq", "file_id")])
+
+
 # ---------------------------------------------------------------------------
 # Cost tables.
 
@@ -287,6 +304,34 @@ def cost_tables_build(spark: SparkSession, folder: str) -> DataFrame:
     return _published_skus(costs.skus)
 
 
+def stock_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the stock dimension of every uploaded ledger file.
+
+    Stock by product and by brand is saved for each file, and the last
+    uploaded file's tables replace the saved stock costs under ``target`` (a
+    new folder by default).  Returns the products of all files.
+    """
+    ledger = uploads.stock_records(read_table(spark, folder, "stock_ledger_csv"))
+    target = target or run_dir(spark, "uploaded-stock")
+    parts = {"skus": sku_dimension(ledger, by=("file_id",)), "brands": brand_stock(ledger, by=("file_id",))}
+    newest = uploads.newest_file(read_table(spark, folder, "stock_ledger_csv"))
+    for name, table in parts.items():
+        path = f"{target}/files/{name}"
+        table.write.mode("overwrite").parquet(path)
+        parts[name] = spark.read.schema(table.schema).parquet(path)
+        (parts[name].where(F.col("file_id") == newest).drop("file_id")
+         .write.mode("overwrite").parquet(f"{target}/current/{name}"))
+    return parts["skus"].selectExpr("file_id", "sku", "CAST(unit_cost AS double) AS unit_cost",
+                                    "CAST(available AS double) AS available", "brand")
+
+
+def cost_update_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the last uploaded stock ledger does to each product's cost and profit."""
+    lines = read_table(spark, folder, "stock_ledger_csv")
+    ledger = uploads.stock_records(lines).where(F.col("file_id") == uploads.newest_file(lines))
+    return reconcile.cost_update_impact(enriched_lines(spark, folder), sku_dimension(ledger))
+
+
 def cost_snapshot_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the cost tables, reload the snapshot and return its product table."""
     target = run_dir(spark, "cost-snapshot")
@@ -364,6 +409,11 @@ def unfetched_listed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return listing.unfetched_listed_orders(read_table(spark, folder, "listing_pages"), _docs(spark, folder))
 
 
+def order_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status or value differs between the sales export and the documents, among all orders."""
+    return reconcile.reconcile_orders(_export(spark, folder), _docs(spark, folder))
+
+
 def newest_orders(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
     """The newest orders of the month to date, as of the latest document."""
     start, end = windows.window_bounds("month", _documents_now(spark, folder))

@@ -19,8 +19,8 @@ from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.sources.kit_file import kit_file_records
 
 
-def billing_rows(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Stock-ledger rows of the billing warehouse, with parsed amounts.
+def billing_rows(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stock-ledger rows of the billing warehouse, with parsed amounts and the columns in ``keep``.
 
     The warehouse must equal the billing name exactly once trimmed (case
     matters); codes are trimmed with their case kept.
@@ -28,6 +28,7 @@ def billing_rows(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFra
     return (
         ledger.where(f"{strip_ws_sql('warehouse')} = {sql_str(rules.billing_warehouse)} AND sku IS NOT NULL")
         .selectExpr(
+            *keep,
             "seq",
             f"{strip_ws_sql('sku')} AS sku",
             f"{parse_amount_sql('unit_cost')} AS unit_cost",
@@ -37,12 +38,12 @@ def billing_rows(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def sku_dimension(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """One row per billing code: the latest row's unit cost, the summed
-    availability (possibly negative) and the first row's brand."""
+def sku_dimension(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per billing code (and ``by``): the latest row's unit cost, the
+    summed availability (possibly negative) and the first row's brand."""
     return (
-        billing_rows(ledger, rules)
-        .groupBy("sku")
+        billing_rows(ledger, rules, by)
+        .groupBy(*by, "sku")
         .agg(
             F.max_by("unit_cost", "seq").alias("unit_cost"),
             F.sum("available").cast(AMOUNT).alias("available"),
@@ -51,11 +52,11 @@ def sku_dimension(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFr
     )
 
 
-def brand_stock(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Available stock per brand, each billing row counted under its own brand."""
+def brand_stock(ledger: DataFrame, rules: ShopRules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Available stock per brand (and ``by``), each billing row counted under its own brand."""
     return (
-        billing_rows(ledger, rules)
-        .groupBy("brand")
+        billing_rows(ledger, rules, by)
+        .groupBy(*by, "brand")
         .agg(F.sum("available").cast(AMOUNT).alias("available"))
     )
 

@@ -40,12 +40,13 @@ def installments_sql(x: str) -> str:
     return f"(CASE WHEN {s} RLIKE r'^[+-]?[0-9]+$' THEN try_cast({s} AS int) END)"
 
 
-def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw sales export without dropping, merging or deduplicating rows.
 
     In text columns null, 'nan' and 'None' become ''; status, creation text,
     code and payment name are also trimmed of any white space; amounts are
-    parsed; ``order_date`` is the local date of the creation time.
+    parsed; ``order_date`` is the local date of the creation time.  Columns
+    in ``keep`` follow as they are.
     """
     def trimmed(c):
         return strip_ws_sql(blank_missing_sql(ident(c)))
@@ -65,7 +66,7 @@ def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFram
     for c in AMOUNT_COLUMNS:
         exprs[c] = parse_amount_sql(ident(c))
     timed = add_created_parts(raw, trimmed("created_raw"), rules.local_zone, prefix="_c_")
-    return timed.selectExpr(*[f"{exprs[c]} AS {ident(c)}" for c in CONFORMED_COLUMNS])
+    return timed.selectExpr(*[f"{exprs[c]} AS {ident(c)}" for c in CONFORMED_COLUMNS], *keep)
 
 
 def exclude_cancelled(lines: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
@@ -117,11 +118,11 @@ def published_enriched(enriched: DataFrame) -> DataFrame:
     ])
 
 
-def published_store(typed: DataFrame) -> DataFrame:
+def published_store(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order lines with amounts as doubles, in the store's column order."""
     return typed.select(*[
         F.col(c).cast("double").alias(c) if c in AMOUNT_COLUMNS else F.col(c)
-        for c in CONFORMED_COLUMNS
+        for c in (*keep, *CONFORMED_COLUMNS)
     ])
 
 

@@ -1,9 +1,9 @@
 """Profitability by product, brand and kit, each with a suggested action.
 
 The action compares each group's margin with the report's benchmark: the
-plain mean of the margins of its groups with net > 0.  Margins are rounded to
-12 decimals and the comparison ``margin × n ≥ Σ margins`` runs in exact
-decimals, so neither summation order nor a division can flip a label.  The
+plain mean of the margins of its groups with net > 0.  Margins are summed as
+decimals, so their order does not matter, and a gap to the mean within the
+rounding error of the divisions counts as equal.  The
 grouped report is materialized once (it has one row per group), so the
 benchmark subquery reads that small result instead of the order lines again;
 no report row is brought to the driver.
@@ -18,7 +18,8 @@ from marginflow.operators.materialize import materialize
 from marginflow.plans.pnl import is_pl, margin_of
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
-_MARGIN_EXACT = "decimal(24,12)"
+_MARGIN_SUM = "decimal(38,18)"
+_ROUNDING = 2.0**-50  # bounds the relative error of the margins and their mean
 
 
 def _grouped(pl_lines: DataFrame, keys: list[str], with_gross: bool) -> DataFrame:
@@ -34,13 +35,15 @@ def _grouped(pl_lines: DataFrame, keys: list[str], with_gross: bool) -> DataFram
 def _with_action(report: DataFrame, good_label: str, rules: ShopRules) -> DataFrame:
     """Label each row: review when profit ≤ 0, ``good_label`` when its margin
     reaches the benchmark, keep otherwise."""
-    exact = F.col("_margin").cast(_MARGIN_EXACT)
+    margin = F.col("_margin")
     positive = report.where(F.col("_net") > 0)
     bench = positive.agg(F.struct(
         F.count(F.lit(1)).cast("int").alias("n"),
-        F.sum(F.col("_margin").cast(_MARGIN_EXACT)).alias("s")).alias("b")).scalar()
+        F.sum(margin.cast(_MARGIN_SUM)).cast("double").alias("s"),
+        F.sum(F.abs(margin).cast(_MARGIN_SUM)).cast("double").alias("size")).alias("b")).scalar()
     n, total = bench["n"], bench["s"]
-    reaches = (n > 0) & (exact * n >= total)
+    slack = (F.abs(margin) * n + bench["size"]) * _ROUNDING
+    reaches = (n > 0) & (margin * n >= total - slack)
     action: Column = (
         F.when(F.col("_profit") <= 0, F.lit(rules.action_review))
         .when(reaches, F.lit(good_label))

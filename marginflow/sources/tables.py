@@ -68,7 +68,16 @@ COST_OVERRIDES = T.StructType([
     T.StructField("unit_cost", T.DecimalType(18, 6)),
 ])
 
+# Uploaded CSV files, one text line per row in file order.
+CSV_LINES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("file_id", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
+    "order_lines_csv": CSV_LINES,
+    "stock_ledger_csv": CSV_LINES,
     "order_lines": ORDER_LINES,
     "order_docs": ORDER_DOCS,
     "listing_pages": LISTING_PAGES,
