@@ -100,11 +100,12 @@ def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id")
     """
     @arrow_udf("string")
     def cut(text: pa.Array, removed: pa.Array) -> pa.Array:
-        out = []
-        for whole, spans in zip(text.to_pylist(), removed.to_pylist()):
+        out = []  # UTF-8, as Python strings of a whole batch would take up to four times the space
+        for whole, spans in zip(text, removed):
+            whole, spans = whole.as_py(), spans.as_py()
             ends = [0, *[s["end"] for s in spans]]
             starts = [*[s["start"] for s in spans], len(whole)]
-            out.append("".join(whole[a:b] for a, b in zip(ends, starts)))
+            out.append("".join(whole[a:b] for a, b in zip(ends, starts)).encode())
         return pa.array(out, pa.string())
 
     by_text = passages.groupBy(key).agg(
