@@ -10,23 +10,27 @@ streams) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginflow.functions.amounts import parse_amount_sql
 from marginflow.functions.labels import category_sql, channel_sql, coupon_group_sql
 from marginflow.functions.timeparse import add_created_parts
-from marginflow.operators import upsert
+from marginflow.operators import order_store, upsert
 from marginflow.operators.cost_tables import (CostTables, brand_stock, build_cost_tables, rule_calendar,
                                               sku_dimension)
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
                                          published_store, write_order_store)
 from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, reconcile, windows
+from marginflow.plans.dashboard import write_dashboard
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
 from marginflow.sources import documents, listing, uploads
-from marginflow.sources.snapshot import read_snapshot, write_snapshot
+from marginflow.sources.snapshot import read_snapshot, saved_costs, write_snapshot
 from marginflow.sources.tables import read_table, table_path
 from marginflow.streaming import sync
 
@@ -287,11 +291,6 @@ def cost_rule_calendar(spark: SparkSession, folder: str) -> DataFrame:
         "source", "seq", "sku_key", "validity", "CAST(day AS int) AS day", "CAST(unit_cost AS double) AS unit_cost")
 
 
-def _snapshot_tables(costs: CostTables) -> dict[str, DataFrame]:
-    return {"skus": costs.skus, "brands": costs.brands, "kits": costs.kits,
-            "promos": costs.promos, "gift_codes": costs.gift_codes}
-
-
 def _published_skus(skus: DataFrame) -> DataFrame:
     return skus.selectExpr("sku", "CAST(unit_cost AS double) AS unit_cost",
                            "CAST(available AS double) AS available", "brand")
@@ -300,7 +299,7 @@ def _published_skus(skus: DataFrame) -> DataFrame:
 def cost_tables_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and save every cost table; returns the product stock dimension."""
     costs = load_cost_tables(spark, folder)
-    write_snapshot(_snapshot_tables(costs), run_dir(spark, "cost-snapshot"))
+    write_snapshot(costs, run_dir(spark, "cost-snapshot"))
     return _published_skus(costs.skus)
 
 
@@ -335,7 +334,7 @@ def cost_update_impact(spark: SparkSession, folder: str) -> DataFrame:
 def cost_snapshot_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the cost tables, reload the snapshot and return its product table."""
     target = run_dir(spark, "cost-snapshot")
-    write_snapshot(_snapshot_tables(load_cost_tables(spark, folder)), target)
+    write_snapshot(load_cost_tables(spark, folder), target)
     return _published_skus(read_snapshot(spark, target)["skus"])
 
 
@@ -445,20 +444,27 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return windows.table_freshness(_export(spark, folder), _export_now(spark, folder))
 
 
-def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every export line (last landed row per order
-    and untrimmed code), merged into an order-line store; returns the store."""
-    store = run_dir(spark, "upserted-lines") + "/store"
-    return upsert.merge_into_store(_export(spark, folder), store, ["order_id", "sku_raw"], ["seq"])
+def upsert_order_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the export into an order-line store (a new one by default) and
+    return the current version of every line: the last landed row per order
+    and untrimmed code."""
+    return upsert.merge_into_store(_export(spark, folder), store or run_dir(spark, "upserted-lines"),
+                                   ["order_id", "sku_raw"], ["seq"])
+
 
+def today_backfill(spark: SparkSession, folder: str, store: str | None = None,
+                   as_of: datetime | None = None) -> DataFrame:
+    """Merge the day's documents into a store that earlier backfills left, or
+    into a new one filled from the export; returns the store's current lines.
 
-def today_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the day's documents (as of the latest document) into the export's
-    current lines and write the merged store back; returns the store."""
-    merged = windows.today_backfill(_export(spark, folder), _docs(spark, folder), _documents_now(spark, folder))
-    store = run_dir(spark, "backfilled-lines") + "/store"
-    merged.write.mode("overwrite").parquet(store)
-    return spark.read.schema(merged.schema).parquet(store)
+    The day is that of ``as_of``, by default of the latest document.
+    """
+    merge = partial(upsert.merge_into_store, keys=windows.BACKFILL_KEYS, order=windows.BACKFILL_ORDER)
+    if store is None:
+        store = run_dir(spark, "backfilled-lines")
+        merge(windows.export_versions(_export(spark, folder)), store)
+    now = _documents_now(spark, folder) if as_of is None else F.lit(as_of)
+    return windows.published_backfill(merge(windows.todays_versions(_docs(spark, folder), now), store))
 
 
 # ---------------------------------------------------------------------------
@@ -496,51 +502,27 @@ def dashboard_report_set(spark: SparkSession, folder: str, lo: int | None = None
 
     The enriched lines are computed once and checkpointed to the shared
     folder, then each report is written under ``out`` (a new folder under the
-    shared folder by default).  With ``lo`` or ``hi`` the period reports use the
-    days of month from ``lo`` (or the 1st) to ``hi`` (or the last).  Returns one row per report: its name, path and row count.
+    shared folder by default).  Returns one row per report.
     """
     costs = load_cost_tables(spark, folder)
-    lookups = cost_lookups(costs)
     shared_dir(spark)
-    enriched = enrich_lines(conform_export(_export(spark, folder)), lookups).checkpoint()
-    whole = lo is None and hi is None
-    selected = enriched if whole else pnl.day_filter(enriched, 1 if lo is None else lo, 31 if hi is None else hi)
-    summary = pnl.pnl_summary(selected)
-    products = profitability.product_profitability(selected, costs.skus)
-    brands = profitability.brand_profitability(selected, costs.brands)
-    kits = profitability.kit_profitability(selected, costs.skus)
-    guide = purchase.purchase_guide(selected, costs.skus)
-    order_rows = orders.order_summary(enriched)
-    reports = {
-        "pnl_summary": summary,
-        "pnl_statement": pnl.pnl_statement(summary),
-        "pnl_bridge": pnl.pnl_bridge(summary),
-        "daily_sales": pnl.daily_sales(selected),
-        "order_summary": order_rows,
-        "product_profitability": products,
-        "top_products": marketing.top_products(products),
-        "brand_profitability": brands,
-        "top_brands": marketing.top_brands(brands),
-        "kit_profitability": kits,
-        "top_kits": marketing.top_kits(kits),
-        "purchase_guide": guide,
-        "stockout_alerts": purchase.stockout_alerts(guide),
-        "purchase_list": purchase.purchase_list(guide),
-        "channel_performance": marketing.channel_performance(selected),
-        "payment_mix": orders.payment_mix(order_rows),
-        "top_coupons": orders.top_coupons(order_rows),
-        "top_states": orders.top_states(order_rows),
-        "cost_source_mix": audit.cost_source_mix(enriched),
-    }
-    target = out or run_dir(spark, "dashboard")
-    index = []
-    for name, df in reports.items():
-        path = f"{target}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        index.append((name, path))
-    counts = [spark.read.parquet(path).select(F.lit(name).alias("report"), F.lit(path).alias("path"))
-              for name, path in index]
-    stacked = counts[0]
-    for part in counts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked.groupBy("report", "path").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    enriched = enrich_lines(conform_export(_export(spark, folder)), cost_lookups(costs)).checkpoint()
+    return write_dashboard(enriched, costs, out or run_dir(spark, "dashboard"), lo, hi)
+
+
+def dashboard_from_store(spark: SparkSession, store: str, out: str | None = None) -> DataFrame:
+    """Compute every dashboard report from a store's current lines and saved costs alone."""
+    costs = saved_costs(spark, f"{store}/costs")
+    shared_dir(spark)
+    enriched = enrich_lines(order_store.current_lines(spark, f"{store}/lines"), cost_lookups(costs)).checkpoint()
+    return write_dashboard(enriched, costs, out or run_dir(spark, "dashboard"))
+
+
+def stored_dashboard(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge the export and the documents into a lasting store (a new one by
+    default), save the cost tables beside it, and compute the dashboard from both."""
+    store = store or run_dir(spark, "order-store")
+    order_store.merge_export(_export(spark, folder), f"{store}/lines")
+    order_store.merge_documents(_docs(spark, folder), f"{store}/lines")
+    write_snapshot(load_cost_tables(spark, folder), f"{store}/costs")
+    return dashboard_from_store(spark, store).drop("path")

@@ -5,9 +5,9 @@ SELECT coalesce(order_id, '') AS order_id, coalesce(sku, '') AS sku, source, src
 FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, sku ORDER BY rnk DESC, sseq DESC, pos DESC) AS rn FROM (
     SELECT order_id, sku_raw AS sku, 'export' AS source, seq AS src_seq, 0 AS rnk, seq AS sseq, 0 AS pos,
-           CASE WHEN status IS NULL OR status IN ('nan', 'None') THEN '' ELSE status END AS status,
-           CASE WHEN created_raw IS NULL OR created_raw IN ('nan', 'None') THEN '' ELSE created_raw END AS created_raw,
-           CASE WHEN sku_name IS NULL OR sku_name IN ('nan', 'None') THEN '' ELSE sku_name END AS sku_name,
+           coalesce(status, '') AS status,
+           coalesce(created_raw, '') AS created_raw,
+           coalesce(sku_name, '') AS sku_name,
            CAST(quantity_v AS DOUBLE) AS quantity, CAST(line_total_v AS DOUBLE) AS line_total
     FROM (SELECT o.*, c.quantity AS quantity_v, c.line_total AS line_total_v,
                  row_number() OVER (PARTITION BY o.order_id, o.sku_raw ORDER BY o.seq DESC) AS k

@@ -1,5 +1,5 @@
 """Time-window selections over order lines and order documents, the store's
-freshness, and the same-day backfill merge.
+freshness, and the lines of the same-day backfill.
 
 Instants (``as_of``, ``start``, ``end``, ``cursor``) are Columns, so callers
 can pass literals or scalar subqueries such as "the latest landing time".
@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.functions.amounts import AMOUNT, parse_amount_sql
-from marginflow.functions.text import blank_missing_sql
 from marginflow.functions.timeparse import add_created_parts
-from marginflow.operators.upsert import keep_latest
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.sources.documents import flatten_documents, good_documents
 
@@ -88,31 +86,30 @@ def table_freshness(lines: DataFrame, as_of: Column, rules: ShopRules = DEFAULT_
                       (age < F.lit(rules.live_minutes)).alias("is_live"))
 
 
-def today_backfill(export: DataFrame, docs: DataFrame, as_of: Column,
-                   rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """Merge the local day's order documents into the stored export lines.
-
-    Old rows are the export's lines (code as landed); new rows are document
-    lines created between local midnight and ``as_of``, ordered after every
-    old row.  Per (order, code) the last row wins and nothing is deleted.
-    Because every new row ranks after every old one, a single keep-last window
-    over both gives the same result as first reducing the export to its
-    current lines and then merging.
-    """
-    old = export.selectExpr(
-        "order_id", "sku_raw AS sku", "'export' AS source", "seq AS src_seq", "0 AS _rank",
-        "seq AS _seq", "0 AS _pos",
-        *[f"{blank_missing_sql(c)} AS {c}" for c in ("status", "created_raw", "sku_name")],
+BACKFILL_KEYS, BACKFILL_ORDER = ["order_id", "sku"], ["_rank", "src_seq", "_pos"]
+
+
+def export_versions(export: DataFrame) -> DataFrame:
+    """The sales export's lines as a backfilled store keeps them."""
+    return export.selectExpr(
+        "coalesce(order_id, '') AS order_id", "coalesce(sku_raw, '') AS sku", "'export' AS source", "seq AS src_seq",
+        "0 AS _rank", "0 AS _pos", *[f"coalesce({c}, '') AS {c}" for c in ("status", "created_raw", "sku_name")],
         f"{parse_amount_sql('quantity')} AS quantity", f"{parse_amount_sql('line_total')} AS line_total")
+
+
+def todays_versions(docs: DataFrame, as_of: Column, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Lines of documents created between local midnight and ``as_of``; they
+    come after every line of the export."""
     start, end = window_bounds("today", as_of, rules)
-    new = flatten_documents(docs).where(F.col("created_ts").between(start, end)).selectExpr(
-        "order_id", "sku", "'document' AS source", "seq AS src_seq", "1 AS _rank", "seq AS _seq",
+    return flatten_documents(docs).where(F.col("created_ts").between(start, end)).selectExpr(
+        "order_id", "sku", "'document' AS source", "seq AS src_seq", "1 AS _rank",
         "item_pos AS _pos", "status", "created_raw", "sku_name",
         f"CAST(quantity AS {AMOUNT}) AS quantity", "line_total")
-    merged = keep_latest(old.unionByName(new), ["order_id", "sku"], ["_rank", "_seq", "_pos"])
-    return merged.selectExpr(
-        "coalesce(order_id, '') AS order_id", "coalesce(sku, '') AS sku", "source", "src_seq",
-        "status", "created_raw", "sku_name",
+
+
+def published_backfill(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "order_id", "sku", "source", "src_seq", "status", "created_raw", "sku_name",
         "CAST(quantity AS double) AS quantity", "CAST(line_total AS double) AS line_total")
 
 

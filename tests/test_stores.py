@@ -3,8 +3,11 @@
 import tempfile
 
 from marginflow import jobs
-from marginflow.operators.enrich import conform_export, write_order_store
-from marginflow.sources.snapshot import read_snapshot, write_snapshot
+from marginflow.operators import order_store
+from marginflow.operators.costing import cost_lookups
+from marginflow.operators.enrich import conform_export, enrich_lines, write_order_store
+from marginflow.plans import pnl, profitability
+from marginflow.sources.snapshot import SNAPSHOT_TABLES, read_snapshot, write_snapshot
 from marginflow.sources.tables import read_table
 
 
@@ -24,13 +27,11 @@ def test_order_store_rerun_replaces(spark, data_dir):
 
 def test_cost_snapshot_round_trip(spark, data_dir):
     costs = jobs.load_cost_tables(spark, f"{data_dir}/odd")
-    tables = {"skus": costs.skus, "brands": costs.brands, "kits": costs.kits, "promos": costs.promos,
-              "gift_codes": costs.gift_codes}
     target = tempfile.mkdtemp(prefix="snapshot-test-")
-    write_snapshot(tables, target)
+    write_snapshot(costs, target)
     back = read_snapshot(spark, target)
-    for name, df in tables.items():
-        assert same_rows(df, back[name]), name
+    for name in SNAPSHOT_TABLES:
+        assert same_rows(getattr(costs, name), back[name]), name
     # Promotion priority survives: the same seq order per code.
     assert [r["seq"] for r in back["promos"].orderBy("sku_key", "seq").collect()] == \
            [r["seq"] for r in costs.promos.orderBy("sku_key", "seq").collect()]
@@ -45,3 +46,31 @@ def test_dashboard_report_set(spark, data_dir):
     assert written == jobs.pnl_summary(spark, folder).first()
     products = spark.read.parquet(index["product_profitability"]["path"])
     assert same_rows(products, jobs.product_profitability(spark, folder))
+
+
+def test_merging_in_pieces_or_again_gives_one_store(spark, data_dir):
+    export = read_table(spark, f"{data_dir}/odd", "order_lines")
+    docs = read_table(spark, f"{data_dir}/odd", "order_docs")
+    whole, pieces = tempfile.mkdtemp(prefix="store-test-"), tempfile.mkdtemp(prefix="store-test-")
+    order_store.merge_export(export, whole)
+    once = order_store.merge_documents(docs, whole)
+    order_store.merge_documents(docs.where("seq % 2 = 1"), pieces)
+    order_store.merge_export(export, pieces)
+    order_store.merge_documents(docs, pieces)
+    again = order_store.merge_export(export.where("seq % 3 = 0"), pieces)
+    assert same_rows(once, again)
+    assert once.count() == once.select("order_key", "code").distinct().count()
+
+
+def test_dashboard_from_saved_tables_equals_the_one_from_raw_inputs(spark, data_dir):
+    folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
+    current = jobs.upsert_order_lines(spark, folder)
+    order_store.merge_export(read_table(spark, folder, "order_lines"), f"{store}/lines")
+    costs = jobs.load_cost_tables(spark, folder)
+    write_snapshot(costs, f"{store}/costs")
+    stored = {r["report"]: r for r in jobs.dashboard_from_store(spark, store).collect()}
+    enriched = enrich_lines(conform_export(current), cost_lookups(costs))
+    assert spark.read.parquet(stored["pnl_summary"]["path"]).first() == pnl.pnl_summary(enriched).first()
+    products = spark.read.parquet(stored["product_profitability"]["path"])
+    assert same_rows(products, profitability.product_profitability(enriched, costs.skus))
+    assert stored["top_states"]["net"] is not None and stored["stockout_alerts"]["net"] is None
