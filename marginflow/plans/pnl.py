@@ -70,12 +70,8 @@ def pnl_summary(enriched: DataFrame) -> DataFrame:
 
 def monthly_pnl(enriched: DataFrame) -> DataFrame:
     """P&L per local calendar month; lines with an unreadable date belong to none."""
-    # Undated lines are dropped by exploding a one-element array that is empty
-    # for them: unlike a filter, this is not pushed below the (parallel) parse
-    # of the creation time.
-    dated = enriched.select(
-        "*", F.explode(F.array_compact(F.array(F.trunc("order_date", "month")))).alias("month"))
-    agg = dated.groupBy("month").agg(*_pnl_aggs())
+    dated = enriched.where(F.col("order_date").isNotNull())
+    agg = dated.groupBy(F.trunc("order_date", "month").alias("month")).agg(*_pnl_aggs())
     return _pnl_finish(agg, ("month",))
 
 

@@ -92,7 +92,7 @@ BACKFILL_KEYS, BACKFILL_ORDER = ["order_id", "sku"], ["_rank", "src_seq", "_pos"
 def export_versions(export: DataFrame) -> DataFrame:
     """The sales export's lines as a backfilled store keeps them."""
     return export.selectExpr(
-        "coalesce(order_id, '') AS order_id", "coalesce(sku_raw, '') AS sku", "'export' AS source", "seq AS src_seq",
+        "order_id", "sku_raw AS sku", "'export' AS source", "seq AS src_seq",
         "0 AS _rank", "0 AS _pos", *[f"coalesce({c}, '') AS {c}" for c in ("status", "created_raw", "sku_name")],
         f"{parse_amount_sql('quantity')} AS quantity", f"{parse_amount_sql('line_total')} AS line_total")
 
@@ -109,8 +109,8 @@ def todays_versions(docs: DataFrame, as_of: Column, rules: ShopRules = DEFAULT_R
 
 def published_backfill(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
-        "order_id", "sku", "source", "src_seq", "status", "created_raw", "sku_name",
-        "CAST(quantity AS double) AS quantity", "CAST(line_total AS double) AS line_total")
+        "coalesce(order_id, '') AS order_id", "coalesce(sku, '') AS sku", "source", "src_seq", "status",
+        "created_raw", "sku_name", "CAST(quantity AS double) AS quantity", "CAST(line_total AS double) AS line_total")
 
 
 def latest(df: DataFrame, col: str) -> Column:
