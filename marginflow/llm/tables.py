@@ -17,5 +17,5 @@ def save_table(df: DataFrame, purpose: str) -> DataFrame:
     after executors were lost.
     """
     path = f"{run_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
