@@ -137,9 +137,10 @@ def kit_profitability(spark: SparkSession, folder: str) -> DataFrame:
     return profitability.kit_profitability(enriched, costs.skus)
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The 60 products with the highest net revenue."""
-    return marketing.top_products(product_profitability(spark, folder))
+def top_products(spark: SparkSession, folder: str, **choice) -> DataFrame:
+    """The 60 products with the highest net revenue; ``choice`` sets another
+    measure, number, or categories and actions (see ``marketing.top_products``)."""
+    return marketing.top_products(product_profitability(spark, folder), **choice)
 
 
 def top_brands(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,9 +164,9 @@ def stockout_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return purchase.stockout_alerts(purchase_guide(spark, folder))
 
 
-def purchase_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Urgent and high-priority products to buy."""
-    return purchase.purchase_list(purchase_guide(spark, folder))
+def purchase_list(spark: SparkSession, folder: str, priorities: tuple[str, ...] | None = None) -> DataFrame:
+    """Products to buy of the chosen priorities, by default urgent and high."""
+    return purchase.purchase_list(purchase_guide(spark, folder), priorities)
 
 
 def period_product_profitability(spark: SparkSession, folder: str, lo: int = PERIOD_DAYS[0],
@@ -413,9 +414,10 @@ def order_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile_orders(_export(spark, folder), _docs(spark, folder))
 
 
-def newest_orders(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
-    """The newest orders of the month to date, as of the latest document."""
-    start, end = windows.window_bounds("month", _documents_now(spark, folder))
+def newest_orders(spark: SparkSession, folder: str, k: int = 500, preset: str = "month",
+                  as_of: datetime | None = None) -> DataFrame:
+    """The newest orders of the month to date or of today, as of ``as_of`` or the latest document."""
+    start, end = windows.window_bounds(preset, _documents_now(spark, folder) if as_of is None else F.lit(as_of))
     return windows.newest_orders(_docs(spark, folder), start, end, k)
 
 
@@ -423,25 +425,31 @@ def newest_orders(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
 LOOKBACK_CURSOR_AGE = "INTERVAL 1 DAY"
 
 
-def incremental_lookback(spark: SparkSession, folder: str) -> DataFrame:
-    """Document lines a sync cycle reloads, from the lookback before the cursor."""
-    now = _documents_now(spark, folder)
-    cursor = now - F.expr(LOOKBACK_CURSOR_AGE)
-    lines = windows.incremental_lookback(_docs(spark, folder), cursor, now)
+def incremental_lookback(spark: SparkSession, folder: str, cursor: datetime | None = None,
+                         as_of: datetime | None = None) -> DataFrame:
+    """Document lines a sync cycle reloads: from the lookback before ``cursor``
+    (the previous sync) up to ``as_of``, by default the latest document."""
+    now = _documents_now(spark, folder) if as_of is None else F.lit(as_of)
+    since = now - F.expr(LOOKBACK_CURSOR_AGE) if cursor is None else F.lit(cursor)
+    lines = windows.incremental_lookback(_docs(spark, folder), since, now)
     return lines.selectExpr("seq", "item_pos", "order_id", "created_raw", "status", "sku",
                             "quantity", "CAST(line_total AS double) AS line_total")
 
 
-def created_window_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines created in the month to date, as of the latest creation time."""
+def created_window_lines(spark: SparkSession, folder: str, start: datetime | None = None,
+                         end: datetime | None = None, preset: str = "month") -> DataFrame:
+    """Export lines created from ``start`` to ``end``; by default in the month
+    to date (or today, by ``preset``) as of ``end`` or the latest creation time."""
     created = add_created_parts(_export(spark, folder).select("created_raw"), "created_raw")
-    start, end = windows.window_bounds("month", windows.latest(created, "created_ts"))
+    end = windows.latest(created, "created_ts") if end is None else F.lit(end)
+    start = windows.window_bounds(preset, end)[0] if start is None else F.lit(start)
     return windows.created_window_lines(_export(spark, folder), start, end)
 
 
-def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Size and age of the stored export, as of its latest ingestion."""
-    return windows.table_freshness(_export(spark, folder), _export_now(spark, folder))
+def table_freshness(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Size and age of the stored export, as of ``as_of`` or its latest ingestion."""
+    return windows.table_freshness(_export(spark, folder),
+                                   _export_now(spark, folder) if as_of is None else F.lit(as_of))
 
 
 def upsert_order_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size shipped to every task; larger sides are joined by
+# Largest size in memory shipped to every task; larger sides are joined by
 # shuffle (with adaptive skew handling) instead.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# A row in memory may take this many times its compressed size in a file: rules
+# of one line cover up to 32 days, and texts and numbers compress well.
+MEMORY_PER_FILE_BYTE = 100
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of a plan, from its input files' sizes.
-
-    The estimate never shrinks below what filters and aggregations keep, so
-    for plans built from catalog-sized inputs it is an upper bound.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """A cautious estimate of a catalog-sized plan's rows in memory, from its input files' sizes."""
+    return MEMORY_PER_FILE_BYTE * int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def bounded_broadcast(dim: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marginflow.operators.materialize import materialize
 from marginflow.plans.pnl import is_pl
-from marginflow.rules import DEFAULT_RULES, ShopRules
 
 
 def channel_performance(enriched: DataFrame) -> DataFrame:
@@ -66,7 +65,3 @@ def top_kits(kits: DataFrame, k: int = 20) -> DataFrame:
     """The kits with the highest net revenue."""
     return _ranked(kits, [F.col("net").desc(), F.col("sku").asc(), F.col("sku_name").asc()], k).select(
         "rank", "sku", "sku_name", "net", "margin", "action")
-
-
-def default_actions(rules: ShopRules = DEFAULT_RULES) -> tuple[str, ...]:
-    return (rules.action_replicate, rules.action_keep, rules.action_review)

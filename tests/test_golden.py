@@ -2,7 +2,7 @@
 
 import pytest
 
-from marginflow.operators.cost_tables import build_cost_tables
+from marginflow.operators.cost_tables import build_cost_tables, promo_gift_codes
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import conform_export, enrich_lines
 from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase
@@ -118,3 +118,67 @@ def test_audits(shop):
     assert sum(mix.values()) == 8
     giveaways = audit.campaign_giveaways(enriched).collect()
     assert [(r["order_id"], r["sku"], r["cost"]) for r in giveaways] == [("O2", "B2", 30.0)]
+
+
+def test_statement_and_bridge(shop):
+    summary = pnl.pnl_summary(shop[0])
+    assert [(r["value"], r["share"] and round(r["share"], 6)) for r in pnl.pnl_statement(summary).orderBy("position").collect()] == [
+        (595.0, None), (95.0, 0.159664), (500.0, None), (260.0, 0.52), (30.0, None), (240.0, 0.48)]
+    assert [(r["step"], r["value"], r["measure"]) for r in pnl.pnl_bridge(summary).orderBy("position").collect()] == [
+        ("RB", 595.0, "absolute"), ("-Descontos", -95.0, "relative"), ("RL", 500.0, "total"),
+        ("-Custo", -260.0, "relative"), ("Lucro", 240.0, "total")]
+
+
+def test_ranked_lists(shop):
+    enriched, costs = shop
+    brands = marketing.top_brands(profitability.brand_profitability(enriched, costs.brands))
+    assert [(r["rank"], r["brand"], r["net"]) for r in brands.orderBy("rank").collect()] == [
+        (1, "Beta", 270.0), (2, "Alfa", 210.0), (3, "", 20.0)]
+    kits = marketing.top_kits(profitability.kit_profitability(enriched, costs.skus)).collect()
+    assert [(r["rank"], r["sku"], r["net"]) for r in kits] == [(1, "K1", 190.0)]
+    guide = purchase.purchase_guide(enriched, costs.skus)
+    assert [(r["position"], r["sku"], r["suggestion"]) for r in purchase.purchase_list(guide).orderBy("position").collect()] == [
+        (1, "A1", 15.0), (2, "Z9", 6.0)]
+    assert [r["sku"] for r in purchase.purchase_list(guide, ("\U0001f7e1 MÉDIA",)).collect()] == ["B2"]
+
+
+def test_uncosted_products(shop):
+    assert [tuple(r) for r in audit.uncosted_products(shop[0]).collect()] == [("Z9", 1, 2.0, 20.0, 1)]
+
+
+def test_period_reports(shop):
+    """Days 6 and 7 hold B2 of O6 and both lines of O3."""
+    enriched, costs = shop
+    days = period.day_window(period.daily_groups(enriched), 6, 7)
+    products = profitability.product_profitability(days, costs.skus).collect()
+    assert {r["sku"]: (r["quantity"], r["net"], r["cost"]) for r in products} == {
+        "B2": (2.0, 80.0, 60.0), "K1": (1.0, 100.0, 60.0), "Z9": (2.0, 20.0, 0.0)}
+    assert {r["brand"]: r["net"] for r in profitability.brand_profitability(days, costs.brands).collect()} == {
+        "Beta": 180.0, "": 20.0}
+    assert [(r["sku"], r["net"]) for r in profitability.kit_profitability(days, costs.skus).collect()] == [("K1", 100.0)]
+    # The rate is per day up to the last kept one: 2 units of B2 in 7 days make 8.57 in 30.
+    guide = {r["sku"]: r["projection"] for r in purchase.purchase_guide(days, costs.skus).collect()}
+    assert abs(guide["B2"] - 60 / 7) < 0.51 and set(guide) == {"B2", "K1", "Z9"}
+
+
+def test_months_are_local_and_undated_lines_have_none(spark, shop):
+    rows = [("O1", "2026-06-01 01:00:00Z", "10,00"), ("O2", "2026-06-01 12:00:00Z", "7,00"), ("O3", "soon", "5,00")]
+    raw = order_lines(spark, [{"order_id": o, "created_raw": t, "sku_raw": "Q", "quantity": "1", "line_total": n}
+                              for o, t, n in rows])
+    months = pnl.monthly_pnl(enrich_lines(conform_export(raw), cost_lookups(shop[1])))
+    assert {str(r["month"])[:7]: (r["net"], r["orders"]) for r in months.collect()} == {
+        "2026-05": (10.0, 1), "2026-06": (7.0, 1)}
+
+
+def test_prime_campaign(spark, shop):
+    names = ["Frete, c&g COMPRE kit e cliente prime!", "Cliente Prime", None]
+    raw = order_lines(spark, [{"order_id": "O", "discount_names": n} for n in names])
+    lines = enrich_lines(conform_export(raw), cost_lookups(shop[1]))
+    assert [r["is_prime"] for r in lines.orderBy("seq").collect()] == [True, False, False]
+
+
+def test_gift_codes(spark):
+    sheet = promo_sheet(spark, [promo_row("BRINDESITE-0", "", ""), promo_row("Código", "Vigência", "Custo"),
+                                promo_row(" brindesite-1 ", "", "0"), promo_row("BRINDESITE-1", "5", "1"),
+                                promo_row("K1", "5", "1")])
+    assert [r["sku_key"] for r in promo_gift_codes(sheet).collect()] == ["BRINDESITE-1"]

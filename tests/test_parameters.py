@@ -5,8 +5,11 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marginflow.operators.upsert import merge_into_store
 from marginflow.plans import marketing, windows
 
+from helpers import order_lines
+
 
 def test_top_products_measures_and_filters(spark):
     rows = [("A", "a", "Regular", "B1", 5.0, 100.0, 40.0, 0.4, "✅ Replicar", 1),
@@ -36,3 +39,55 @@ def test_window_presets(spark):
     assert row["m"] == datetime.datetime(2026, 5, 1, 0, 0)
     with pytest.raises(ValueError):
         windows.window_bounds("week", as_of)
+
+
+def at(*clock):
+    return F.lit(datetime.datetime(2026, 5, *clock)).cast("timestamp")
+
+
+def documents(spark, rows):
+    """Made-up order documents: (order id, creation time), one item each."""
+    doc = '{"orderId": "%s", "creationDate": "%s", "items": [{"refId": "A", "quantity": 1, "sellingPrice": 100}]}'
+    return spark.createDataFrame([(i, datetime.datetime(2026, 5, 9), doc % r) for i, r in enumerate(rows)],
+                                 "seq long, landed_at timestamp, doc string")
+
+
+def test_table_freshness(spark):
+    written = datetime.datetime(2026, 5, 1, 10, 0)
+    lines = order_lines(spark, [{"order_id": "A", "ingested_at": written, "status": "Cancelado"},
+                                {"order_id": "A", "ingested_at": written - datetime.timedelta(hours=5)},
+                                {"order_id": "B", "ingested_at": written}])
+    old = windows.table_freshness(lines, at(2, 11, 30)).first()
+    assert (old["rows"], old["orders"], old["last_ingested"], old["age_min"], old["is_live"]) == (3, 2, written, 1530.0, False)
+    assert windows.table_freshness(lines, at(1, 10, 9)).first()["is_live"]
+    assert not windows.table_freshness(lines, at(1, 10, 10)).first()["is_live"]
+
+
+def test_created_window_includes_its_bounds(spark):
+    times = ["2026-05-01 10:00:00Z", "2026-05-01 09:59:59Z", "2026-05-02 10:00:00Z", "2026-05-02 10:00:01Z", "never"]
+    lines = order_lines(spark, [{"order_id": "O", "created_raw": t} for t in times])
+    found = windows.created_window_lines(lines, at(1, 10, 0), at(2, 10, 0))
+    assert sorted(r["seq"] for r in found.collect()) == [0, 2]
+
+
+def test_lookback_newest_orders_and_todays_lines(spark):
+    docs = documents(spark, [("A", "2026-05-01T11:44:00Z"), ("B", "2026-05-01T11:46:00Z"), ("C", "2026-05-01T12:30:00Z"),
+                             ("B", "2026-05-01T11:47:00Z"), ("D", "2026-05-01T02:59:00Z"), ("E", "?")])
+    lines = windows.incremental_lookback(docs, at(1, 12, 0), at(1, 12, 10))
+    assert sorted(r["seq"] for r in lines.collect()) == [1, 3]  # every version counts
+    newest = windows.newest_orders(docs, at(1, 0, 0), at(1, 23, 0), k=2).orderBy("rank").collect()
+    assert [(r["order_id"], r["seq"]) for r in newest] == [("C", 2), ("B", 3)]
+    # 02:59 UTC is still the day before in São Paulo.
+    today = windows.todays_versions(docs, at(1, 12, 0)).collect()
+    assert sorted(r["order_id"] for r in today) == ["A", "B", "B"]
+
+
+def test_backfills_share_one_store(spark, tmp_path):
+    """An export line, a document that cancels it, and the same documents again."""
+    rows = order_lines(spark, [{"order_id": "A", "sku_raw": "A", "status": "invoiced", "line_total": "5,00"},
+                               {"order_id": "Z", "sku_raw": "Z", "status": "nan"}])
+    new = windows.todays_versions(documents(spark, [("A", "2026-05-01T11:44:00Z")]), at(1, 12, 0))
+    for lines in (new, windows.export_versions(rows), new):
+        store = merge_into_store(lines, f"{tmp_path}/store", windows.BACKFILL_KEYS, windows.BACKFILL_ORDER)
+    got = {r["order_id"]: (r["source"], r["status"], r["line_total"]) for r in windows.published_backfill(store).collect()}
+    assert got == {"A": ("document", "", 1.0), "Z": ("export", "nan", 0.0)}
