@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.operators.materialize import materialize
+from marginflow.plans.orders import ranked
 from marginflow.plans.pnl import is_pl
 
 
@@ -30,11 +31,6 @@ def channel_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame, order_cols: list, k: int) -> DataFrame:
-    top = df.orderBy(*order_cols).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order_cols)).cast("int").alias("rank"), "*")
-
-
 MEASURES = ("net", "profit", "margin", "quantity")
 
 
@@ -50,18 +46,18 @@ def top_products(products: DataFrame, by: str = "net", categories: tuple[str, ..
         chosen = chosen.where(F.col("action").isin(*actions))
     order = [F.col(by).desc(), F.col("sku").asc(), F.col("sku_name").asc(), F.col("category").asc(),
              F.col("brand").asc()]
-    return _ranked(chosen, order, k).select(
+    return ranked(chosen, order, k).select(
         "rank", "sku", "sku_name", "category", "brand", "quantity", "net", "profit", "margin",
         "action", "stock")
 
 
 def top_brands(brands: DataFrame, k: int = 15) -> DataFrame:
     """The brands with the highest net revenue."""
-    return _ranked(brands, [F.col("net").desc(), F.col("brand").asc()], k).select(
+    return ranked(brands, [F.col("net").desc(), F.col("brand").asc()], k).select(
         "rank", "brand", "net", "profit", "margin", "action")
 
 
 def top_kits(kits: DataFrame, k: int = 20) -> DataFrame:
     """The kits with the highest net revenue."""
-    return _ranked(kits, [F.col("net").desc(), F.col("sku").asc(), F.col("sku_name").asc()], k).select(
+    return ranked(kits, [F.col("net").desc(), F.col("sku").asc(), F.col("sku_name").asc()], k).select(
         "rank", "sku", "sku_name", "net", "margin", "action")

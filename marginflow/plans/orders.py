@@ -58,7 +58,7 @@ def payment_mix(orders: DataFrame) -> DataFrame:
     return _order_net_by(orders, "payment_method").select("payment_method", "orders", "net")
 
 
-def _ranked(df: DataFrame, order_cols: list, k: int) -> DataFrame:
+def ranked(df: DataFrame, order_cols: list, k: int) -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1."""
     top = df.orderBy(*order_cols).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order_cols)).cast("int").alias("rank"), "*")
@@ -67,11 +67,11 @@ def _ranked(df: DataFrame, order_cols: list, k: int) -> DataFrame:
 def top_coupons(orders: DataFrame, k: int = 15) -> DataFrame:
     """The coupon families with the highest order net revenue."""
     g = _order_net_by(orders.where(F.col("coupon_group") != ""), "coupon_group")
-    return _ranked(g, [F.col("net").desc(), F.col("coupon_group").asc()], k).select(
+    return ranked(g, [F.col("net").desc(), F.col("coupon_group").asc()], k).select(
         "rank", "coupon_group", "orders", "net")
 
 
 def top_states(orders: DataFrame, k: int = 10) -> DataFrame:
     """The delivery states with the highest order net revenue ('' is a state)."""
     g = _order_net_by(orders, "state")
-    return _ranked(g, [F.col("net").desc(), F.col("state").asc()], k).select("rank", "state", "orders", "net")
+    return ranked(g, [F.col("net").desc(), F.col("state").asc()], k).select("rank", "state", "orders", "net")
