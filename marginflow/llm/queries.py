@@ -111,11 +111,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """New shards of near-equal bytes for all documents; a document's old shard is that of its file."""
-    docs = read(spark, folder, "documents")
+    """Moves all documents to new shards of near-equal bytes and lists them as the shards' files hold them.
+
+    A document's old shard is that of its file.
+    """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"),
-                       (F.crc32(F.col("_metadata.file_name").cast("binary")) % SHARDS).alias("file_shard"))
-    placed = resharding.reshard(rows, F.col("file_shard"), SHARDS).drop("file_shard")
-    return placed.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+    size = (F.octet_length(text) + ROW_BYTES).cast("long").alias("size")
+    rows = read(spark, folder, "documents").select(
+        "*", size, (F.crc32(F.col("_metadata.file_name").cast("binary")) % SHARDS).alias("file_shard"),
+        F.struct("_metadata.file_path", "_metadata.row_index").alias("file_row"))
+    placed = resharding.reshard(rows, F.col("file_shard"), SHARDS, F.col("file_row"))
+    stored = resharding.rewrite(placed.drop("size", "file_shard", "file_row"))
+    return stored.select("old_shard", "doc_id", size, F.crc32(text).alias("text_crc32"), "shard", "slot",
+                         F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.llm.tables import save_table
+from marginflow.session import run_dir
 
 BLOCKS = 2048  # blocks of each old shard; their sizes are all that the driver sees
+FILE_BYTES = 1 << 27  # of rows in each file of a shard
 
 
 def cheapest_flow(supply: np.ndarray, capacity: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -76,28 +78,36 @@ def place_blocks(old: np.ndarray, size: np.ndarray, shards: int) -> np.ndarray:
         load[empty] += size[b]
 
 
-def reshard(rows: DataFrame, current: Column, shards: int) -> DataFrame:
+def reshard(rows: DataFrame, current: Column, shards: int, row_key: Column | None = None) -> DataFrame:
     """Places rows into ``shards`` shards of near-equal bytes, moving few of them.
 
     ``rows`` has ``size``, each row's bytes; ``current`` is a row's old shard,
     an integer from 0, null counting as 0.  Adds old_shard, shard and slot, the row's gapless
     place in its shard.  Repeated rows are placed one by one.
+
+    ``row_key`` tells rows apart in the same way each time that they are read, as
+    their file and place in it do.  Without it, rows are numbered and saved first.
     """
-    rows = save_table(rows.withColumn("old_shard", F.coalesce(current.cast("int"), F.lit(0)))
-                      .withColumn("_row", F.monotonically_increasing_id()), "sized")
-    block = F.pmod(F.xxhash64("_row"), F.lit(BLOCKS)).cast("int")
-    blocks = (rows.groupBy("old_shard", block.alias("_block")).agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+    rows = rows.withColumn("old_shard", F.coalesce(current.cast("int"), F.lit(0)))
+    if row_key is None:
+        rows = save_table(rows.withColumn("_row", F.monotonically_increasing_id()), "sized")
+    else:
+        rows = rows.withColumn("_row", row_key)
+    rows = rows.withColumn("_block", F.pmod(F.xxhash64("_row"), F.lit(BLOCKS)).cast("int"))
+    blocks = (rows.groupBy("old_shard", "_block").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
               .orderBy("old_shard", "_block").toPandas())
     shard = place_blocks(blocks["old_shard"].to_numpy(int), blocks["size"].to_numpy(np.int64), shards)
     blocks["shard"] = shard
     blocks["first"] = blocks.groupby("shard")["rows"].cumsum() - blocks["rows"]
+    blocks["file"] = blocks.groupby("shard")["size"].cumsum() // FILE_BYTES
     table = rows.sparkSession.createDataFrame(
-        list(zip(*(blocks[c].tolist() for c in ("old_shard", "_block", "shard", "first")))),
-        "old_shard int, _block int, shard int, first long")
-    place = F.row_number().over(Window.partitionBy("old_shard", "_block").orderBy("_row")) - 1
-    return (rows.withColumn("_block", block).withColumn("slot", place)
-            .join(F.broadcast(table), ["old_shard", "_block"])
-            .withColumn("slot", F.col("slot") + F.col("first")).drop("_row", "_block", "first"))
+        list(zip(*(blocks[c].tolist() for c in ("old_shard", "_block", "shard", "first", "file")))),
+        "old_shard int, _block int, shard int, _first long, _file long")
+    # Blocks are whole within a file, so rows move once, both to be numbered and to be written.
+    in_block = Window.partitionBy("shard", "_file", "old_shard", "_block").orderBy("_row")
+    return (rows.join(F.broadcast(table), ["old_shard", "_block"]).repartition("shard", "_file")
+            .withColumn("slot", F.row_number().over(in_block) - 1 + F.col("_first"))
+            .drop("_row", "_block", "_first", "_file"))
 
 
 def rewrite_affected(placed: DataFrame, folder: str) -> list[int]:
@@ -107,6 +117,16 @@ def rewrite_affected(placed: DataFrame, folder: str) -> list[int]:
     """
     moved = placed.where("shard <> old_shard")
     affected = sorted(r[0] for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect())
-    (placed.where(F.col("shard").isin(affected)).drop("old_shard").repartition("shard", F.shiftright("slot", 20))
-     .write.partitionBy("shard").parquet(folder))
+    placed.where(F.col("shard").isin(affected)).write.partitionBy("shard").parquet(folder)
     return affected
+
+
+def rewrite(placed: DataFrame) -> DataFrame:
+    """Writes the affected shards in the shared folder and returns all rows as the shards' files now hold them.
+
+    Rows of affected shards are read back from their new files, all others from the old ones.
+    """
+    folder = run_dir(placed.sparkSession, "shards")
+    affected = rewrite_affected(placed, folder)
+    written = placed.sparkSession.read.schema(placed.schema).parquet(folder)
+    return written.unionByName(placed.where(~F.col("old_shard").isin(affected)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marginflow.llm import resharding
+from marginflow.llm import queries, resharding
 from marginflow.session import run_dir
 
 
@@ -48,6 +48,26 @@ def test_only_affected_shards_are_rewritten(spark):
     assert spark.read.parquet(folder + "/some").count() == placed.where("shard in (3, 4)").count() == 20
 
 
+def test_rows_come_from_new_files_or_untouched_old_ones(spark):
+    rows = spark.createDataFrame([(k, 10, k % 3 if k < 30 else 3) for k in range(50)], "id long, size long, old int")
+    placed = resharding.reshard(rows, F.col("old"), 5)
+    stored = resharding.rewrite(placed)
+    assert sorted(stored.collect()) == sorted(placed.select(stored.columns).collect())
+    assert {r[0] for r in stored.where(F.input_file_name().contains("/shard=")).select("shard").collect()} == {3, 4}
+
+
+def test_documents_are_written_to_their_new_shards(spark, tmp_path):
+    texts = {k: None if k % 50 == 0 else f"text {k} " * (k % 7) for k in range(600)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = queries.balanced_shards(spark, str(tmp_path))
+    in_files = spark.read.parquet(*listed.inputFiles()).where(F.input_file_name().contains("/shard=")).select(
+        "doc_id", "text", "lang", F.regexp_extract(F.input_file_name(), r"/shard=(\d+)/", 1).cast("int")).collect()
+    assert len(in_files) == 600 and {r.doc_id: r.text for r in in_files} == texts
+    assert {r.doc_id: r[3] for r in in_files} == {r.doc_id: r["shard"] for r in listed.collect()}
+    assert {r.lang for r in in_files} == {"en"}
+
+
 def test_empty_and_repeated_rows(spark):
     assert resharding.reshard(spark.createDataFrame([], "size long"), F.lit(0), 4).count() == 0
     placed = resharding.reshard(spark.createDataFrame([(5,)] * 40, "size long"), F.lit(None), 4)
