@@ -26,6 +26,7 @@ ATTRIBUTE = re.compile(r"""(class|id|role|data-main|data-side)(?![\w-])(?:\s*=\s
 RAW = set("script style textarea title".split())  # their content is not markup
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = set("head script style template noscript title svg iframe object select textarea button".split())
+IN_HEAD = set("style script template noscript title noframes".split())  # besides void elements
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split()) - {"ins"}
 CLOSED_BY = {"p": INLINE | {"p"}, "li": INLINE | {"li", "p"}, "dd": INLINE | {"dd", "dt", "p"},
@@ -83,11 +84,22 @@ class PageReader:
                                      bool(self.open) and self.open[-1].main))
         self.parts, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1].tag == "head"
+
+    def end_head(self) -> None:
+        """Closes a head that is still open, as its end tag may be left out."""
+        tags = [e.tag for e in self.open]
+        if "head" in tags:
+            del self.open[tags.index("head"):]
+
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
+        if tag == "body" or self.in_head() and tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
             if tag in CLOSED_BY:
@@ -116,6 +128,8 @@ class PageReader:
                 break
 
     def data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.end_head()
         if not (self.open and self.open[-1].hidden):
             data = unescape(data) if "&" in data else data
             self.parts.append(data)

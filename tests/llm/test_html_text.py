@@ -30,6 +30,24 @@ def test_text_of_a_page(spark, labeller):
     assert got[2] == got[3] == "" and len(got) == 5
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>",
+    "<head><title>T</title><noscript><link href=x><body>", "<head><head><title>T</title>\n<body class=a>",
+    "<title>T</title><body>", "<head><script>var a = 1</script></head><body>"])
+def test_head_may_lack_its_end_tag(head):
+    blocks = html_text.page_blocks(f"<!DOCTYPE html><html>{head}<article><h1>One</h1><p>Two</article>")
+    assert [b.text for b in blocks] == ["One", "Two"]
+    assert [b.text for b in html_text.page_blocks(f"{head}Plain <b>text</b>")] == ["Plain text"]
+
+
+def test_text_of_a_page_without_head_end(spark, labeller):
+    page = ("<!DOCTYPE html><html><head><title>T</title><body><nav><ul><li><a href=/a>Home</a></ul></nav>"
+            "<article><h1>A title</h1><p>The first lines of a story.<p>And its end.</article><footer>&copy; me</footer>")
+    rows = spark.createDataFrame([(page,)], "html string")
+    assert rows.select(html_text.main_text(rows.html, labeller)).first()[0] == \
+        "A title The first lines of a story. And its end."
+
+
 def test_gradient_matches_differences():
     """Back-propagation through all steps against a numeric derivative."""
     rng = np.random.default_rng(1)
