@@ -42,6 +42,18 @@ def test_exact_copies_and_repeats_inside_one_text(spark):
     assert found[3].first_key == 3 and found[3].start >= len(b)
 
 
+def test_passages_of_short_words_are_found_from_end_to_end(spark):
+    rng = random.Random(5)
+
+    def short(n):
+        return " ".join("".join(rng.choice("abcdefghéü") for _ in range(rng.randint(2, 4))) for _ in range(n))
+    shared = [short(40) for _ in range(20)]
+    rows = [(k, f"{short(60)} #{k} {shared[k % 20]} {k}# {short(60)}") for k in range(40)]
+    found = chunk_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 38).collect()
+    assert {r.doc_id: (rows[r.doc_id][1][r.start:r.end].strip(), r.n_words, r.first_key) for r in found} == \
+        {k: (shared[k - 20], 40, k - 20) for k in range(20, 40)}
+
+
 def test_chunks_of_a_text_do_not_depend_on_its_neighbours():
     rng = random.Random(7)
     texts = [words(rng, n) for n in (1, 40, 3, 200)] + ["", "ab" * 5000, " "]
