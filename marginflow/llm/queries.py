@@ -11,14 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import (chunk_dedup, html_text, packing, personal_data, quality_classifier, quality_rules,
-                            resharding, simhash, source_mix, tokens, topk_search)
+from marginflow.llm import (chunk_dedup, embedding_dedup, hard_negatives, html_text, packing, periodic_runs,
+                            personal_data, quality_classifier, quality_rules, resharding, simhash, source_mix, tokens,
+                            topk_search)
+from marginflow.llm.vectors import is_finite
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 KEEP_SCORE = 0.7
 NEIGHBOURS = 5
+NEAR_COSINE = 0.93
 PASSAGE_WORDS = 25
 SHARDS = 40
 ROW_BYTES = 16  # stored with each text
@@ -95,15 +98,42 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return text.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def whole_numbers(embeddings: DataFrame) -> DataFrame:
+    """The usable embeddings in steps of 1/256, as ``values``; those with a null or non-finite part are left out."""
+    return embeddings.where(is_finite(F.col("embedding"))).withColumn(
+        "values", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))).drop("embedding")
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by integer inner product."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    usable = F.col("embedding").isNotNull() & F.forall(
-        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    vectors = read(spark, folder, "embeddings").where(usable).select("vec_id", whole.alias("values"))
+    vectors = whole_numbers(read(spark, folder, "embeddings")).select("vec_id", "values")
     return topk_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), NEIGHBOURS)
 
 
+def contrastive_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by integer inner product."""
+    return hard_negatives.hard_negatives(whole_numbers(embeddings), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's near-duplicate group among those of its label."""
+    return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"), NEAR_COSINE)
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: their number, the longest, and checksums of all and of the rest."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    return found.selectExpr("doc_id", "n_runs", "-longest.col2 AS start", "longest.length AS length",
+                            "-longest.col3 AS period", "1000 * longest.length DIV -longest.col3 AS exponent_milli",
+                            "runs_sha256", "collapsed_sha256")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages that an earlier document or place has, and their texts without them."""
     docs = read(spark, folder, "documents")
