@@ -11,7 +11,6 @@ streams) write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,13 @@ from marginflow.operators.cost_tables import (CostTables, brand_stock, build_cos
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
                                          published_store, write_order_store)
+from marginflow.operators.merged_table import MergedTable
 from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, reconcile, windows
 from marginflow.plans.dashboard import write_dashboard
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
 from marginflow.sources import documents, listing, uploads
-from marginflow.sources.snapshot import read_snapshot, saved_costs, write_snapshot
+from marginflow.sources.snapshot import read_snapshot, replace_tables, saved_costs, write_snapshot
 from marginflow.sources.tables import read_table, table_path
 from marginflow.streaming import sync
 
@@ -297,32 +297,42 @@ def _published_skus(skus: DataFrame) -> DataFrame:
                            "CAST(available AS double) AS available", "brand")
 
 
-def cost_tables_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and save every cost table; returns the product stock dimension."""
+def cost_tables_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build every cost table and save it under ``target`` (a new folder by
+    default) in place of earlier ones; returns the product stock dimension."""
     costs = load_cost_tables(spark, folder)
-    write_snapshot(costs, run_dir(spark, "cost-snapshot"))
+    write_snapshot(costs, target or run_dir(spark, "cost-snapshot"))
     return _published_skus(costs.skus)
 
 
-def stock_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Build the stock dimension of every uploaded ledger file.
+def replace_stock_costs(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Save the stock dimension of the last uploaded ledger file in place of the
+    stock costs under ``target``; other costs stay, as do the stock costs if no
+    file was uploaded.  Returns the products of all files."""
+    lines = read_table(spark, folder, "stock_ledger_csv")
+    ledger, newest = uploads.stock_records(lines), uploads.newest_file(lines)
+    skus = saved_result(sku_dimension(ledger, by=("file_id",)), "uploaded-stock")
+    brands = saved_result(brand_stock(ledger, by=("file_id",)), "uploaded-stock")
+    if not lines.isEmpty():
+        replace_tables(spark, target, {name: table.where(F.col("file_id") == newest).drop("file_id")
+                                       for name, table in (("skus", skus), ("brands", brands))})
+    return skus
 
-    Stock by product and by brand is saved for each file, and the last
-    uploaded file's tables replace the saved stock costs under ``target`` (a
-    new folder by default).  Returns the products of all files.
-    """
-    ledger = uploads.stock_records(read_table(spark, folder, "stock_ledger_csv"))
-    target = target or run_dir(spark, "uploaded-stock")
-    parts = {"skus": sku_dimension(ledger, by=("file_id",)), "brands": brand_stock(ledger, by=("file_id",))}
-    newest = uploads.newest_file(read_table(spark, folder, "stock_ledger_csv"))
-    for name, table in parts.items():
-        path = f"{target}/files/{name}"
-        table.write.mode("overwrite").parquet(path)
-        parts[name] = spark.read.schema(table.schema).parquet(path)
-        (parts[name].where(F.col("file_id") == newest).drop("file_id")
-         .write.mode("overwrite").parquet(f"{target}/current/{name}"))
-    return parts["skus"].selectExpr("file_id", "sku", "CAST(unit_cost AS double) AS unit_cost",
-                                    "CAST(available AS double) AS available", "brand")
+
+def saved_result(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once in the shared folder and read back."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stock_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the stock dimension of every uploaded ledger file; the last file's
+    replaces the stock costs saved under ``target`` (a new folder by default).
+    Returns the products of all files."""
+    skus = replace_stock_costs(spark, folder, target or run_dir(spark, "cost-snapshot"))
+    return skus.selectExpr("file_id", "sku", "CAST(unit_cost AS double) AS unit_cost",
+                           "CAST(available AS double) AS available", "brand")
 
 
 def cost_update_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,11 +342,13 @@ def cost_update_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.cost_update_impact(enriched_lines(spark, folder), sku_dimension(ledger))
 
 
-def cost_snapshot_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the cost tables, reload the snapshot and return its product table."""
-    target = run_dir(spark, "cost-snapshot")
-    write_snapshot(load_cost_tables(spark, folder), target)
-    return _published_skus(read_snapshot(spark, target)["skus"])
+def cost_snapshot_reload(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """The product table of the cost tables under ``saved``; by default those of
+    the folder are built and saved first."""
+    if saved is None:
+        saved = run_dir(spark, "cost-snapshot")
+        cost_tables_build(spark, folder, saved)
+    return _published_skus(read_snapshot(spark, saved)["skus"])
 
 
 def stock_by_brand(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,51 +465,58 @@ def table_freshness(spark: SparkSession, folder: str, as_of: datetime | None = N
 
 
 def upsert_order_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Merge the export into an order-line store (a new one by default) and
+    """Merge the export into an order-line table (a new one by default) and
     return the current version of every line: the last landed row per order
     and untrimmed code."""
-    return upsert.merge_into_store(_export(spark, folder), store or run_dir(spark, "upserted-lines"),
-                                   ["order_id", "sku_raw"], ["seq"])
+    table = MergedTable(spark, store or run_dir(spark, "upserted-lines"), ["order_id", "sku_raw"], ["seq"])
+    table.merge(_export(spark, folder))
+    return table.current()
 
 
 def today_backfill(spark: SparkSession, folder: str, store: str | None = None,
                    as_of: datetime | None = None) -> DataFrame:
-    """Merge the day's documents into a store that earlier backfills left, or
-    into a new one filled from the export; returns the store's current lines.
+    """Merge the day's documents into a table that earlier backfills left, or
+    into a new one filled from the export; returns its current lines.
 
     The day is that of ``as_of``, by default of the latest document.
     """
-    merge = partial(upsert.merge_into_store, keys=windows.BACKFILL_KEYS, order=windows.BACKFILL_ORDER)
+    table = MergedTable(spark, store or run_dir(spark, "backfilled-lines"), windows.BACKFILL_KEYS,
+                        windows.BACKFILL_ORDER)
     if store is None:
-        store = run_dir(spark, "backfilled-lines")
-        merge(windows.export_versions(_export(spark, folder)), store)
+        table.merge(windows.export_versions(_export(spark, folder)))
     now = _documents_now(spark, folder) if as_of is None else F.lit(as_of)
-    return windows.published_backfill(merge(windows.todays_versions(_docs(spark, folder), now), store))
+    table.merge(windows.todays_versions(_docs(spark, folder), now))
+    return windows.published_backfill(table.current())
 
 
-# ---------------------------------------------------------------------------
-# Streaming sync.
+def unified_order_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge uploaded sales files, the export and order documents into one
+    lasting order-line table (a new one by default); returns its current lines."""
+    table = order_store.order_table(spark, store or run_dir(spark, "order-table"))
+    table.merge(order_store.upload_versions(read_table(spark, folder, "order_lines_csv")))
+    table.merge(order_store.export_versions(_export(spark, folder)))
+    table.merge(order_store.document_versions(_docs(spark, folder)))
+    return order_store.published_orders(table.current())
 
 
-def _run_sync(spark: SparkSession, folder: str, with_pnl: bool):
-    paths = sync.SyncPaths(run_dir(spark, "order-sync"))
-    lookups = cost_lookups(load_cost_tables(spark, folder)) if with_pnl else None
-    query = sync.start_order_sync(spark, table_path(folder, "order_docs"), paths, once=True, lookups=lookups)
-    query.awaitTermination()
-    return paths
+# ---------------------------------------------------------------------------
+# Streaming sync.
 
 
 def order_stream_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed documents into the upserted order-line store; returns
     the store once everything landed has been merged."""
-    paths = _run_sync(spark, folder, with_pnl=False)
+    paths = sync.SyncPaths(run_dir(spark, "order-sync"))
+    sync.start_order_sync(spark, table_path(folder, "order_docs"), paths).awaitTermination()
     return documents.published_lines(sync.read_store(spark, paths))
 
 
 def live_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """The P&L kept current by the document stream, after everything landed."""
-    paths = _run_sync(spark, folder, with_pnl=True)
-    return sync.live_summary(spark, paths)
+    paths, costs = sync.SyncPaths(run_dir(spark, "order-sync")), run_dir(spark, "cost-snapshot")
+    write_snapshot(load_cost_tables(spark, folder), costs)
+    sync.start_order_sync(spark, table_path(folder, "order_docs"), paths, costs=costs).awaitTermination()
+    return sync.live_summary(spark, paths, costs)
 
 
 # ---------------------------------------------------------------------------
@@ -522,7 +541,8 @@ def dashboard_from_store(spark: SparkSession, store: str, out: str | None = None
     """Compute every dashboard report from a store's current lines and saved costs alone."""
     costs = saved_costs(spark, f"{store}/costs")
     shared_dir(spark)
-    enriched = enrich_lines(order_store.current_lines(spark, f"{store}/lines"), cost_lookups(costs)).checkpoint()
+    lines = order_store.typed_lines(order_store.order_table(spark, f"{store}/lines").current())
+    enriched = enrich_lines(lines, cost_lookups(costs)).checkpoint()
     return write_dashboard(enriched, costs, out or run_dir(spark, "dashboard"))
 
 
@@ -530,7 +550,31 @@ def stored_dashboard(spark: SparkSession, folder: str, store: str | None = None)
     """Merge the export and the documents into a lasting store (a new one by
     default), save the cost tables beside it, and compute the dashboard from both."""
     store = store or run_dir(spark, "order-store")
-    order_store.merge_export(_export(spark, folder), f"{store}/lines")
-    order_store.merge_documents(_docs(spark, folder), f"{store}/lines")
+    table = order_store.order_table(spark, f"{store}/lines")
+    table.merge(order_store.export_versions(_export(spark, folder)))
+    table.merge(order_store.document_versions(_docs(spark, folder)))
     write_snapshot(load_cost_tables(spark, folder), f"{store}/costs")
     return dashboard_from_store(spark, store).drop("path")
+
+
+def live_dashboard(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Keep a store current and compute the dashboard from it.
+
+    Uploaded sales files and the export are merged, documents that landed since
+    the last run are streamed in, and the last uploaded stock ledger replaces
+    the stock costs.  A store (a new one by default) may be used again; its
+    stream resumes where it stopped.
+    """
+    store = store or run_dir(spark, "order-store")
+    table, rejects = order_store.order_table(spark, f"{store}/lines"), sync.SyncPaths(store).rejects(spark)
+    table.merge(order_store.upload_versions(read_table(spark, folder, "order_lines_csv")))
+    table.merge(order_store.export_versions(_export(spark, folder)))
+    write_snapshot(load_cost_tables(spark, folder), f"{store}/costs")
+    replace_stock_costs(spark, folder, f"{store}/costs")
+
+    def merge(docs: DataFrame) -> None:
+        sync.quarantine(docs, rejects)
+        table.merge(order_store.document_versions(docs), compare=False)
+
+    sync.start_document_stream(spark, table_path(folder, "order_docs"), f"{store}/checkpoint", merge).awaitTermination()
+    return dashboard_from_store(spark, store).drop("path")

@@ -22,7 +22,7 @@ from marginflow.rules import DEFAULT_RULES, ShopRules
 AMOUNT_COLUMNS = ("quantity", "list_price", "selling_price", "line_total", "payment_value",
                   "shipping_value", "order_total", "discount_total")
 
-PLAIN_TEXT_COLUMNS = ("order_id", "sku_name", "category_path", "discount_names", "coupon",
+PLAIN_TEXT_COLUMNS = ("sku_name", "category_path", "discount_names", "coupon",
                       "utm_source", "utm_medium", "utm_campaign", "state", "city")
 
 # Column order of the typed order-line store.
@@ -43,7 +43,7 @@ def installments_sql(x: str) -> str:
 def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw sales export without dropping, merging or deduplicating rows.
 
-    In text columns null, 'nan' and 'None' become ''; status, creation text,
+    The order id is copied; in other text columns null, 'nan' and 'None' become ''; status, creation text,
     code and payment name are also trimmed of any white space; amounts are
     parsed; ``order_date`` is the local date of the creation time.  Columns
     in ``keep`` follow as they are.
@@ -53,6 +53,7 @@ def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple
 
     exprs = {
         "seq": "seq",
+        "order_id": "order_id",
         "created_raw": trimmed("created_raw"),
         "status": trimmed("status"),
         "sku": trimmed("sku_raw"),

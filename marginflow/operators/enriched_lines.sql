@@ -4,7 +4,7 @@
 -- promotion, kit file, billing stock, none).  Expects views named after the tables.
 conformed AS (
   SELECT seq, ingested_at,
-    (CASE WHEN order_id IS NULL OR order_id IN ('nan', 'None') THEN '' ELSE order_id END) AS order_id,
+    order_id,
     (CASE WHEN sku_name IS NULL OR sku_name IN ('nan', 'None') THEN '' ELSE sku_name END) AS sku_name,
     (CASE WHEN category_path IS NULL OR category_path IN ('nan', 'None') THEN '' ELSE category_path END) AS category_path,
     (CASE WHEN discount_names IS NULL OR discount_names IN ('nan', 'None') THEN '' ELSE discount_names END) AS discount_names,

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marginflow.operators.upsert import merge_into_store
+from marginflow.operators.merged_table import MergedTable
 from marginflow.plans import marketing, windows
 
 from helpers import order_lines
@@ -87,7 +87,9 @@ def test_backfills_share_one_store(spark, tmp_path):
     rows = order_lines(spark, [{"order_id": "A", "sku_raw": "A", "status": "invoiced", "line_total": "5,00"},
                                {"order_id": "Z", "sku_raw": "Z", "status": "nan"}])
     new = windows.todays_versions(documents(spark, [("A", "2026-05-01T11:44:00Z")]), at(1, 12, 0))
+    store = MergedTable(spark, f"{tmp_path}/store", windows.BACKFILL_KEYS, windows.BACKFILL_ORDER)
     for lines in (new, windows.export_versions(rows), new):
-        store = merge_into_store(lines, f"{tmp_path}/store", windows.BACKFILL_KEYS, windows.BACKFILL_ORDER)
-    got = {r["order_id"]: (r["source"], r["status"], r["line_total"]) for r in windows.published_backfill(store).collect()}
+        store.merge(lines)
+    stored = windows.published_backfill(store.current()).collect()
+    got = {r["order_id"]: (r["source"], r["status"], r["line_total"]) for r in stored}
     assert got == {"A": ("document", "", 1.0), "Z": ("export", "nan", 0.0)}

@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marginflow import jobs
 from marginflow.operators import order_store
 from marginflow.operators.costing import cost_lookups
@@ -48,24 +50,33 @@ def test_dashboard_report_set(spark, data_dir):
     assert same_rows(products, jobs.product_profitability(spark, folder))
 
 
-def test_merging_in_pieces_or_again_gives_one_store(spark, data_dir):
-    export = read_table(spark, f"{data_dir}/odd", "order_lines")
-    docs = read_table(spark, f"{data_dir}/odd", "order_docs")
-    whole, pieces = tempfile.mkdtemp(prefix="store-test-"), tempfile.mkdtemp(prefix="store-test-")
-    order_store.merge_export(export, whole)
-    once = order_store.merge_documents(docs, whole)
-    order_store.merge_documents(docs.where("seq % 2 = 1"), pieces)
-    order_store.merge_export(export, pieces)
-    order_store.merge_documents(docs, pieces)
-    again = order_store.merge_export(export.where("seq % 3 = 0"), pieces)
-    assert same_rows(once, again)
-    assert once.count() == once.select("order_key", "code").distinct().count()
+def test_merging_in_pieces_or_again_gives_one_table(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    uploads = order_store.upload_versions(read_table(spark, folder, "order_lines_csv"))
+    export = order_store.export_versions(read_table(spark, folder, "order_lines"))
+    docs = order_store.document_versions(read_table(spark, folder, "order_docs"))
+    whole, pieces = (order_store.order_table(spark, tempfile.mkdtemp(prefix="store-test-")) for _ in range(2))
+    for rows in (uploads, export, docs):
+        whole.merge(rows)
+    for rows in (docs.where("src_seq % 2 = 1"), export, docs, uploads.drop("origin"), uploads,
+                 export.where("src_seq % 3 = 0")):
+        pieces.merge(rows)
+    once, again = (order_store.published_orders(t.current()) for t in (whole, pieces))
+    assert once.select("order_id", "sku_raw").distinct().count() == once.count() == again.count()
+    assert same_rows(once.drop("origin"), again.drop("origin"))
+    sources = {r["source"]: r for r in once.groupBy("source").agg(
+        F.count("origin").alias("origin"), F.count("shipping_list_price").alias("price"),
+        F.count("ingested_at").alias("ingested"), F.count("landed_at").alias("landed"), F.count("*").alias("rows")).collect()}
+    assert sources["upload"]["origin"] > 0 and sources["upload"]["price"] > 0 and sources["upload"]["ingested"] == 0
+    assert sources["export"]["origin"] == 0 and sources["export"]["ingested"] == sources["export"]["rows"]
+    assert sources["document"]["landed"] == sources["document"]["rows"] and sources["document"]["price"] == 0
 
 
 def test_dashboard_from_saved_tables_equals_the_one_from_raw_inputs(spark, data_dir):
     folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
     current = jobs.upsert_order_lines(spark, folder)
-    order_store.merge_export(read_table(spark, folder, "order_lines"), f"{store}/lines")
+    order_store.order_table(spark, f"{store}/lines").merge(
+        order_store.export_versions(read_table(spark, folder, "order_lines")))
     costs = jobs.load_cost_tables(spark, folder)
     write_snapshot(costs, f"{store}/costs")
     stored = {r["report"]: r for r in jobs.dashboard_from_store(spark, store).collect()}
@@ -74,3 +85,27 @@ def test_dashboard_from_saved_tables_equals_the_one_from_raw_inputs(spark, data_
     products = spark.read.parquet(stored["product_profitability"]["path"])
     assert same_rows(products, profitability.product_profitability(enriched, costs.skus))
     assert stored["top_states"]["net"] is not None and stored["stockout_alerts"]["net"] is None
+
+
+def test_uploaded_stock_costs_replace_only_the_saved_stock_costs(spark, data_dir):
+    folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
+    jobs.stored_dashboard(spark, folder, store=store)
+    before, reports = read_snapshot(spark, f"{store}/costs"), jobs.dashboard_from_store(spark, store).collect()
+    uploaded = jobs.stock_csv_ingest(spark, folder, f"{store}/costs")
+    after = {r["report"]: r for r in jobs.dashboard_from_store(spark, store).collect()}
+    now = read_snapshot(spark, f"{store}/costs")
+    newest = uploaded.agg(F.max("file_id")).first()[0]
+    assert same_rows(jobs.cost_snapshot_reload(spark, folder, saved=f"{store}/costs"),
+                     uploaded.where(F.col("file_id") == newest).drop("file_id"))
+    assert all(same_rows(before[t], now[t]) for t in ("kits", "promos", "overrides", "gift_codes"))
+    old = next(r for r in reports if r["report"] == "pnl_summary")
+    assert after["pnl_summary"]["net"] == old["net"] and after["pnl_summary"]["cost"] != old["cost"]
+
+
+def test_live_dashboard_resumes_and_counts_nothing_twice(spark, data_dir):
+    folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
+    first = jobs.live_dashboard(spark, folder, store=store).collect()
+    assert len(first) == 19
+    assert sorted(jobs.live_dashboard(spark, folder, store=store).collect()) == sorted(first)
+    unified = jobs.unified_order_store(spark, folder)
+    assert same_rows(unified, order_store.published_orders(order_store.order_table(spark, f"{store}/lines").current()))
