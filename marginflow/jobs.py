@@ -382,7 +382,7 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents_now(spark: SparkSession, folder: str):
     """"Now" for document jobs: the latest creation time among good documents."""
-    return windows.latest(documents.good_documents(_docs(spark, folder)), "created_ts")
+    return windows.latest(documents.good_documents(_docs(spark, folder), "creationDate string"), "created_ts")
 
 
 def _export_now(spark: SparkSession, folder: str):

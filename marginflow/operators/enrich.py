@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.functions.amounts import parse_amount_sql
+from marginflow.functions.amounts import parse_amount_sql, product_sql
 from marginflow.functions.labels import (category_sql, channel_sql, coupon_group_sql, is_cancelled_sql,
                                          is_prime_sql)
-from marginflow.functions.text import blank_missing_sql, ident, strip_ws_sql
+from marginflow.functions.text import blank_missing, blank_missing_sql, ident, strip_ws_sql
 from marginflow.functions.timeparse import add_created_parts
 from marginflow.operators.costing import CostLookups, attach_costs
 from marginflow.rules import DEFAULT_RULES, ShopRules
@@ -43,9 +43,10 @@ def installments_sql(x: str) -> str:
 def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw sales export without dropping, merging or deduplicating rows.
 
-    The order id is copied; in other text columns null, 'nan' and 'None' become ''; status, creation text,
-    code and payment name are also trimmed of any white space; amounts are
-    parsed; ``order_date`` is the local date of the creation time.  Columns
+    The order id is copied and the code trimmed, null as ''.  In other text
+    columns null, 'nan' and 'None' become ''; status, creation text and payment
+    name are also trimmed of any white space; amounts are parsed;
+    ``order_date`` is the local date of the creation time.  Columns
     in ``keep`` follow as they are.
     """
     def trimmed(c):
@@ -56,7 +57,7 @@ def conform_export(raw: DataFrame, rules: ShopRules = DEFAULT_RULES, keep: tuple
         "order_id": "order_id",
         "created_raw": trimmed("created_raw"),
         "status": trimmed("status"),
-        "sku": trimmed("sku_raw"),
+        "sku": f"coalesce({strip_ws_sql('sku_raw')}, '')",
         "payment_method": trimmed("payment_method"),
         "installments": installments_sql("installments"),
         "ingested_at": "ingested_at",
@@ -91,12 +92,12 @@ def enrich_lines(conformed: DataFrame, lookups: CostLookups, rules: ShopRules =
         f"{channel_sql('utm_medium', rules)} AS medium",
         f"{coupon_group_sql('coupon', rules)} AS coupon_group",
         f"{is_prime_sql('discount_names', rules)} AS is_prime",
-        "quantity", "list_price", "list_price * quantity AS gross", "line_total AS net",
+        "quantity", "list_price", f"{product_sql('list_price', 'quantity')} AS gross", "line_total AS net",
         "status", "payment_method", "installments", "payment_value", "shipping_value",
         "state", "city",
     )
     costed = attach_costs(labelled, lookups, rules)
-    return costed.withColumn("cost", F.col("unit_cost") * F.col("quantity"))
+    return costed.withColumn("cost", F.expr(product_sql("unit_cost", "quantity")))
 
 
 # Columns of the published enriched-line table, in order.
@@ -120,9 +121,10 @@ def published_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def published_store(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed order lines with amounts as doubles, in the store's column order."""
+    """Typed order lines with amounts as doubles, in the store's column order;
+    codes that stand for a missing value are ''."""
     return typed.select(*[
-        F.col(c).cast("double").alias(c) if c in AMOUNT_COLUMNS else F.col(c)
+        F.col(c).cast("double").alias(c) if c in AMOUNT_COLUMNS else blank_missing(c).alias(c) if c == "sku" else F.col(c)
         for c in (*keep, *CONFORMED_COLUMNS)
     ])
 

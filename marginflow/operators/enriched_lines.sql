@@ -16,7 +16,7 @@ conformed AS (
     (CASE WHEN city IS NULL OR city IN ('nan', 'None') THEN '' ELSE city END) AS city,
     regexp_replace((CASE WHEN created_raw IS NULL OR created_raw IN ('nan', 'None') THEN '' ELSE created_raw END), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS created_raw,
     regexp_replace((CASE WHEN status IS NULL OR status IN ('nan', 'None') THEN '' ELSE status END), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS status,
-    regexp_replace((CASE WHEN sku_raw IS NULL OR sku_raw IN ('nan', 'None') THEN '' ELSE sku_raw END), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS sku,
+    coalesce(regexp_replace(sku_raw, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS sku,
     regexp_replace((CASE WHEN payment_method IS NULL OR payment_method IN ('nan', 'None') THEN '' ELSE payment_method END), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS payment_method,
     (CASE WHEN regexp_matches(regexp_replace(installments, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '^[+-]?[0-9]+$') THEN TRY_CAST(regexp_replace(installments, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS INTEGER) END) AS installments,
     regexp_replace(replace(replace(coalesce(quantity, ''), chr(0), ''), 'R$', ''), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS quantity__s,

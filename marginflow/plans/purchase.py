@@ -11,12 +11,16 @@ from marginflow.plans.pnl import is_pl
 from marginflow.rules import DEFAULT_RULES, ShopRules
 
 
-def round_half_even_ratio(num: Column, den: Column) -> Column:
-    """num / den rounded half to even, exactly, for decimal num and den > 0.
+_COUNTED = "decimal(24,6)"  # units, for exact comparisons
+
+
+def round_half_even_ratio(num: Column, den: Column, times: Column | int = 1) -> Column:
+    """num × times / den rounded half to even, exactly, for decimal num and den > 0 and a whole number of times.
 
     A double division gives a first guess; one correction step with exact
     decimal arithmetic fixes it, so ties (x.5) are recognised exactly.
     """
+    num = num * times
     q0 = F.floor(num.cast("double") / den.cast("double")).cast("decimal(38,0)")
     r0 = num - q0 * den
     q1 = q0 - F.when(r0 < 0, 1).otherwise(0) + F.when(r0 >= den, 1).otherwise(0)
@@ -48,12 +52,12 @@ def purchase_guide(enriched: DataFrame, skus: DataFrame, n_days: Column | int |
     guide = grouped.where(F.col("_q") > 0)
     dim = skus.select(F.col("sku").alias("_stock_sku"), F.col("available").alias("_available"))
     guide = guide.join(dim, guide["sku"] == dim["_stock_sku"], "left")
-    available = F.coalesce(F.col("_available"), F.lit(0).cast("decimal(18,6)"))
+    available = F.coalesce(F.col("_available"), F.lit(0))
     profit = F.col("_net") - F.col("_cost")
     rate = F.col("_q").cast("double") / n
     projection = rate * F.lit(rules.horizon_days)
     cover = F.when(F.col("_q") == 0, F.lit(rules.no_sales_cover).cast("bigint")).otherwise(
-        round_half_even_ratio(available * n, F.col("_q")))
+        round_half_even_ratio(*[x.try_cast(_COUNTED) for x in (available, F.col("_q"))], n))
     out = guide.select(
         "sku", "name",
         F.col("_q").cast("double").alias("quantity"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.functions.amounts import AMOUNT, parse_amount_sql
+from marginflow.functions.amounts import AMOUNT, parse_amount_sql, product_sql
 from marginflow.functions.labels import is_cancelled_sql
 from marginflow.functions.text import strip_ws_sql
 from marginflow.operators.upsert import upsert_order_lines
@@ -34,7 +34,7 @@ def reconcile_orders(export: DataFrame, docs: DataFrame, rules: ShopRules = DEFA
     sums = flatten_documents(docs).groupBy("order_id", F.col("seq").alias("doc_seq")).agg(
         F.sum("line_total").alias("document_sum"))
     documents = newest.join(sums, ["order_id", "doc_seq"], "left").withColumn(
-        "document_sum", F.coalesce("document_sum", F.lit(0).cast("decimal(28,6)")))
+        "document_sum", F.coalesce("document_sum", F.lit(0).cast(AMOUNT)))
     both = "export_status IS NOT NULL AND document_status IS NOT NULL"
     return exported.join(documents, "order_id", "full").selectExpr(
         "order_id", "export_status", "document_status",
@@ -59,7 +59,7 @@ def cost_update_impact(enriched: DataFrame, new_stock: DataFrame, rules: ShopRul
         F.sum(F.when(open_line, F.col("quantity")).otherwise(zero)).alias("open_quantity"),
         F.count_if(open_line).alias("open_lines"))
     new = new_stock.select(F.col("sku").alias("new_sku"), F.col("unit_cost").alias("new_cost"))
-    after = F.col("fixed_cost") + F.coalesce("new_cost", zero) * F.col("open_quantity")
+    after = F.col("fixed_cost") + F.expr(product_sql("coalesce(new_cost, 0)", "open_quantity"))
     return sums.join(new, F.col("sku") == F.col("new_sku"), "left").withColumn("after", after).selectExpr(
         "sku", "CAST(quantity AS double) AS quantity", "CAST(net AS double) AS net",
         "CAST(cost AS double) AS cost_before", "CAST(after AS double) AS cost_after",

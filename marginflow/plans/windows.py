@@ -52,7 +52,7 @@ def newest_orders(docs: DataFrame, start: Column, end: Column, k: int = 500) ->
     """The ``k`` most recently created orders in [start, end], judged on each
     order's latest good document, newest first, ties by order id."""
     latest = (
-        good_documents(docs)
+        good_documents(docs, fields="creationDate string")
         .groupBy("order_id")
         .agg(F.max("seq").alias("seq"), F.max_by("created_ts", "seq").alias("created_ts"))
         .where(F.col("created_ts").between(start, end))

@@ -27,7 +27,7 @@ def unfetched_listed_orders(pages: DataFrame, docs: DataFrame) -> DataFrame:
     needs to fit in memory.
     """
     listed = scan_listing(pages).where(f"order_id IS NOT NULL AND {strip_ws_sql('order_id')} <> ''")
-    landed = good_documents(docs).select("order_id").distinct()
+    landed = good_documents(docs, fields="").select("order_id").distinct()
     missing = listed.join(landed, "order_id", "left_anti")
     return missing.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("listings"),

@@ -4,7 +4,7 @@ import pytest
 
 from marginflow.operators.cost_tables import build_cost_tables, promo_gift_codes
 from marginflow.operators.costing import cost_lookups
-from marginflow.operators.enrich import conform_export, enrich_lines
+from marginflow.operators.enrich import conform_export, enrich_lines, published_enriched
 from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase
 
 from helpers import kit_lines, ledger, order_lines, overrides, promo_row, promo_sheet
@@ -182,3 +182,22 @@ def test_gift_codes(spark):
                                 promo_row(" brindesite-1 ", "", "0"), promo_row("BRINDESITE-1", "5", "1"),
                                 promo_row("K1", "5", "1")])
     assert [r["sku_key"] for r in promo_gift_codes(sheet).collect()] == ["BRINDESITE-1"]
+
+
+def test_large_and_fine_amounts_reach_the_reports(spark):
+    """Amounts beyond twelve digits or with more than six decimals, and codes that look like a missing value."""
+    lines = order_lines(spark, [
+        {"order_id": "nan", "sku_raw": "A", "quantity": "2", "list_price": "1234567890123", "line_total": "1.234.567.890.123,50"},
+        {"order_id": "B", "sku_raw": "A", "quantity": "3", "list_price": "0.0000004", "line_total": "0,0000004"},
+        {"order_id": "C", "sku_raw": "A", "quantity": "2,5", "list_price": "10.10", "line_total": "123456789012345678"},
+        {"order_id": "D", "sku_raw": " None "}, {"order_id": "E", "sku_raw": None}])
+    costs = build_cost_tables(ledger(spark, [("A", "FATURAMENTO", "0,5", "1", "0", "")]), kit_lines(spark, ["Código;Almoxarifado;Custo unit. líquido"]),
+                              promo_sheet(spark, []), overrides(spark, []))
+    enriched = enrich_lines(conform_export(lines), cost_lookups(costs))
+    got = {r["order_id"]: (r["gross"], r["net"], r["cost"]) for r in published_enriched(enriched).collect()}
+    assert got == {"nan": (2469135780246.0, 1234567890123.5, 1.0), "B": (0.0000012, 0.0000004, 1.5),
+                   "C": (25.25, 123456789012345678.0, 1.25), "D": (0, 0, 0), "E": (0, 0, 0)}
+    assert {r["sku"] for r in enriched.collect()} == {"A", "None", ""}
+    small = pnl.pnl_summary(enriched.where("order_id = 'B'")).first()
+    assert (small["gross"], small["net"]) == (0.0000012, 0.0000004)
+    assert pnl.pnl_summary(enriched).first()["net"] == 123458023580235801.5

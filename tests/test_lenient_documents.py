@@ -25,13 +25,15 @@ def test_reasons_depend_on_the_document_and_its_id_only(spark):
         '{"orderId":"a","items":[{"quantity":2.0}]}': None, '{"orderId":"b","marketingData":[]}': None,
         '{"orderId":"c","paymentData":{"transactions":[{"payments":[{"installments":"3"}]}]}}': None,
         '{"orderId":"d","value":999999999999999999}': None,
-        '{"orderId":"f"} trailing': "unparseable", "{'orderId':'g'}": "unparseable", '{"orderId":"h"},{"orderId":"i"}': "unparseable",
+        '{"orderId":"j","x":1,"x":{"y":2,"y":3}}': None, ' {"orderId":"k"} ': None, '[{"orderId":"l"}]': "not_object",
+        '{"orderId":"f"} trailing': "unparseable", '{"orderId":"f"}]': "unparseable", '{"orderId":"f","x":NaN}': "unparseable", "{'orderId':'g'}": "unparseable", '{"orderId":"h"},{"orderId":"i"}': "unparseable",
         "": "unparseable", None: "unparseable", '{"orderId":': "unparseable", "null": "not_object", "[]": "not_object",
         "[1]": "not_object", "3": "not_object", "{}": "no_order_id", '{"orderId":5}': "no_order_id",
         '{"orderId":" "}': "no_order_id", '{"orderId":null}': "no_order_id",
     }
-    found = {r.doc: r.reason for r in documents.classify_documents(landed(spark, docs)).collect()}
-    assert found == docs
+    found = {r.doc: r.reason for r in documents.document_rejects(landed(spark, docs)).collect()}
+    assert found == {doc: reason for doc, reason in docs.items() if reason}
+    assert {r.doc for r in documents.good_documents(landed(spark, docs)).collect()} == set(docs) - set(found)
     totals = {r.order_id: r for r in documents.order_totals(landed(spark, docs)).collect()}
     assert float(totals["d"].order_value) == 9999999999999999.99 and totals["c"].installments == 3
     assert [r.quantity for r in documents.flatten_documents(landed(spark, docs)).collect()] == [2]
@@ -66,3 +68,11 @@ def test_shared_folder_must_be_named_on_a_cluster():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+@pytest.mark.parametrize("plan", [documents.order_totals, documents.flatten_documents,
+                                  lambda docs: documents.good_documents(docs, "").select("order_id").distinct(),
+                                  lambda docs: documents.flatten_documents(docs).where("created_ts > '2026-01-01'")])
+def test_each_document_is_parsed_once(spark, plan):
+    text = plan(landed(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") == 1
