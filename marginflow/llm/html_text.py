@@ -8,6 +8,7 @@ the whole page around it, and decides which blocks belong to the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import chain
@@ -20,8 +21,11 @@ from pyspark.sql.functions import arrow_udf
 
 from marginflow.llm.page_grammar import PageWriter
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 160, 64, 24
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>)""", re.S)
+PATH_SIZE, WORD_SIZE, HIDDEN = 512, 128, 32
+PATH_WORDS = 48  # nearest words of a block's tag path that are looked at
+STEPS_TOGETHER = 1 << 15  # blocks of pages that are labelled side by side
+# A quote only opens a value after "="; elsewhere it is an ordinary character, as browsers read it.
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>)""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main|data-side)(?![\w-])(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 RAW = set("script style textarea title".split())  # their content is not markup
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -34,6 +38,9 @@ CLOSED_BY = {"p": INLINE | {"p"}, "li": INLINE | {"li", "p"}, "dd": INLINE | {"d
              "tr": INLINE | {"td", "th", "tr", "p"}}
 
 
+WORDS = np.append(np.arange(PATH_SIZE + WORD_SIZE) >= PATH_SIZE, [False] * 3)  # columns of a block's vector
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]  # tags, class words and id words from the page's root down
@@ -48,20 +55,25 @@ class Element:
     words: tuple[str, ...]
     hidden: bool
     main: bool
+    block: int  # place of the innermost open element that is not inline, itself included; -1 if none
 
 
 class PageReader:
-    """Collects the text blocks of one page in order; markup errors never stop it."""
+    """Collects the text blocks of one page in order; markup errors never stop it.
+
+    The time grows with the page's length, however many elements stay open.
+    """
 
     def __init__(self):
         self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def read(self, html: str) -> list[Block]:
-        at = 0
-        while tag := TAG.search(html, at):
+        at, last = 0, html.rfind(">") + 1
+        while tag := TAG.search(html, at, last):
             if tag.start() > at:
                 self.data(html[at: tag.start()])
             at = tag.end()
@@ -80,22 +92,43 @@ class PageReader:
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(w for e in self.open for w in e.words), text, self.linked,
-                                     bool(self.open) and self.open[-1].main))
+            path: tuple[str, ...] = ()
+            for element in reversed(self.open[-4 * PATH_WORDS:]):
+                path = element.words + path
+                if len(path) >= PATH_WORDS:
+                    break
+            self.blocks.append(Block(path[-PATH_WORDS:], text, self.linked, bool(self.open) and self.open[-1].main))
         self.parts, self.linked = [], 0
 
     def in_head(self) -> bool:
         return bool(self.open) and self.open[-1].tag == "head"
 
+    def close(self, first: int) -> None:
+        """Closes the open elements from the given one on."""
+        self.tags.subtract(e.tag for e in self.open[first:])
+        del self.open[first:]
+
     def end_head(self) -> None:
         """Closes a head that is still open, as its end tag may be left out."""
-        tags = [e.tag for e in self.open]
-        if "head" in tags:
-            del self.open[tags.index("head"):]
+        if self.tags["head"]:
+            self.close(next(k for k, e in enumerate(self.open) if e.tag == "head"))
+
+    def close_before(self, tag: str) -> None:
+        """Closes what the start of ``tag`` ends, such as the paragraph before a paragraph."""
+        first = len(self.open)
+        at = self.open[-1].block if self.open else -1
+        while at >= 0 and self.open[at].tag in CLOSED_BY[tag]:
+            first, at = at, self.open[at - 1].block if at else -1
+        if first < len(self.open):
+            while first and self.open[first - 1].tag in INLINE:
+                first -= 1
+            self.close(first)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.parts.append(" ")
+        if tag == "hr":
+            self.end_block()
         if tag in VOID:
             return
         if tag == "body" or self.in_head() and tag not in IN_HEAD:
@@ -103,28 +136,27 @@ class PageReader:
         if tag not in INLINE:
             self.end_block()
             if tag in CLOSED_BY:
-                inside = len(self.open)
-                while inside and self.open[inside - 1].tag in CLOSED_BY[tag]:
-                    inside -= 1
-                if any(e.tag not in INLINE for e in self.open[inside:]):
-                    del self.open[inside:]
+                self.close_before(tag)
         above = self.open[-1] if self.open else None
         hidden, main = tag in HIDDEN_TAGS or bool(above and above.hidden), bool(above and above.main)
+        self.tags[tag] += 1
         if tag in INLINE:
-            self.open.append(Element(tag, (), hidden, main))
+            self.open.append(Element(tag, (), hidden, main, above.block if above else -1))
             return
         named = {k.lower(): v for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
         names = re.findall("[a-z]+", " ".join(v for k, v in named.items() if k in ("class", "id", "role")).lower())
-        self.open.append(Element(tag, (f"<{tag}>", *names), hidden, "data-main" in named or main and "data-side" not in named))
+        self.open.append(Element(tag, (f"<{tag}>", *names), hidden, "data-main" in named or main and "data-side" not in named,
+                                 len(self.open)))
 
     def end(self, tag: str) -> None:
-        if tag == "p" and not any(e.tag == "p" for e in self.open) or tag not in INLINE:
+        if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
+        if not self.tags[tag]:
+            return
+        lowest = self.open[-1].block if tag in INLINE else -1  # an inline end tag does not reach beyond its block
+        for k in range(len(self.open) - 1, lowest, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
-                break
-            if tag in INLINE and self.open[k].tag not in INLINE:
+                self.close(k)
                 break
 
     def data(self, data: str) -> None:
@@ -227,16 +259,18 @@ class BlockLabeller:
         """For each page, which of its blocks are main text; pages of like length are labelled together."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k]))
-        for at in range(0, len(order), together):
-            some = order[at: at + together]
+        while order:
+            longest = len(pages[order[-1]])
+            some = order[-max(1, min(together, STEPS_TOGETHER // longest)):]
+            del order[-len(some):]
             chance, _ = self.chances([block_vectors(pages[k]) for k in some])
             for column, k in enumerate(some):
                 out[k] = chance[: len(pages[k]), column] >= 0.5
         return out
 
 
-def train_labeller(pages: int = 1500, passes: int = 5, seed: int = 4, rate: float = 0.01,
-                   together: int = 24) -> BlockLabeller:
+def train_labeller(pages: int = 4000, passes: int = 5, seed: int = 4, rate: float = 0.01,
+                   together: int = 32) -> BlockLabeller:
     """Trains on made-up pages with the Adam method; the same settings give the same labeller."""
     rng, writer = np.random.default_rng(seed), PageWriter(seed)
     read = sorted((page_blocks(writer.page()) for _ in range(pages)), key=len)
@@ -248,6 +282,8 @@ def train_labeller(pages: int = 1500, passes: int = 5, seed: int = 4, rate: floa
     for epoch in range(passes):
         for at in rng.permutation(np.arange(0, len(data), together)):
             some = data[at: at + together]
+            if epoch % 2:  # every other time without words, so that tags alone suffice where words are strange
+                some = [(np.where(WORDS, 0, p), y) for p, y in some]
             chance, (x, mirror, column, memory_a, memory_b, states) = model.chances([p for p, _ in some])
             error = np.zeros_like(chance)
             for k, (p, y) in enumerate(some):

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
-MAIN = ("article", "main", "div class=content", "div class=post-body", "div id=main", "section class=story",
-        "div class=article-text", "div class=entry-content", "div id=content", "article class=post", "div")
+MAIN = ("article", "article", "article", "main", "main", "div class=content", "div class=post-body", "div id=main",
+        "section class=story", "div class=article-text", "div class=entry-content", "div id=content",
+        "article class=post", "div")
 # Parts of a page that are not its article: elements and the words that are usual in them.
 SIDE = {
     "menu": ("nav|ul class=menu|div class=navigation|div id=nav|div class=breadcrumbs|ul class=nav-links",
@@ -53,25 +54,67 @@ class PageWriter:
     def element(self, name: str, inner: str, mark: str = "") -> str:
         return f"<{name}{mark}>{inner}</{name.split()[0]}>"
 
+    def linked(self, text: str) -> str:
+        return self.element("a href=x", text)
+
+    def paragraph(self) -> str:
+        bold = self.pick(("", "", "<b>", "<em>"))
+        text = self.text(self.pick((4, 40, 80)))
+        if self.rng.random() < 0.15:
+            text += " " + self.linked(self.text(4)) + " " + self.text(20)
+        return f"<p>{bold}{text}" + self.pick(("</p>", "</p>", "<br>", ""))
+
+    def table(self) -> str:
+        """Rows of short texts and numbers, at times with a caption, a head row or links."""
+        wide, links = int(self.rng.integers(1, 6)), self.rng.random() < 0.2
+
+        def cell(kind: str) -> str:
+            text = str(int(self.rng.integers(1, 5000))) if self.rng.random() < 0.4 else self.text(self.pick((2, 8)))
+            return self.element(kind, self.linked(text) if links else text)
+
+        rows = ["".join(cell("th" if k == 0 else "td") for _ in range(wide)) for k in range(int(self.rng.integers(1, 7)))]
+        if self.rng.random() < 0.4:
+            rows[0] = rows[0].replace("th>", "td>")
+        body = "".join(self.element("tr", r) for r in rows)
+        caption = self.element("caption", self.text(8)) if self.rng.random() < 0.3 else ""
+        return self.element(self.pick(("table", "table", "table class=data")),
+                            caption + (self.element("tbody", body) if self.rng.random() < 0.5 else body))
+
+    def listing(self) -> str:
+        """A list whose items are plain, linked or both, or terms with their meanings."""
+        n = int(self.rng.integers(1, 7))
+        if self.rng.random() < 0.25:
+            return self.element("dl", "".join(self.element("dt", self.text(4)) + self.element("dd", self.text(14))
+                                              for _ in range(n)))
+        links, most = self.rng.random(), self.pick((2, 3, 3, 6, 12))
+        items = [self.linked(self.text(most)) if links < 0.5 else
+                 self.linked(self.text(4)) + " " + self.text(8) if links < 0.6 else self.text(12) for _ in range(n)]
+        return self.element(self.pick(("ul", "ol")), "".join(self.element("li", x) for x in items))
+
     def article(self) -> str:
+        """A heading and parts of all kinds; some articles are a line or two, some hold hardly a paragraph."""
         parts = [self.element(self.pick(("h1", "h1", "h2")), self.text(10))] if self.rng.random() < 0.85 else []
-        for _ in range(int(self.rng.geometric(0.2))):
+        prose = self.pick((0.75, 0.75, 0.5))
+        for _ in range(int(self.rng.geometric(self.pick((0.2, 0.2, 0.5))))):
             kind = self.rng.random()
-            if kind < 0.75:
-                bold = self.pick(("", "", "<b>", "<em>"))
-                parts.append(f"<p>{bold}{self.text(self.pick((4, 40, 80)))}" + self.pick(("</p>", "</p>", "<br>", "")))
-            elif kind < 0.85:
-                items = "".join(self.element("li", self.text(12)) for _ in range(int(self.rng.integers(1, 6))))
-                parts.append(self.element(self.pick(("ul", "ol")), items))
+            if kind < prose:
+                parts.append(self.paragraph())
+            elif kind < prose + (1 - prose) * 0.4:
+                parts.append(self.listing())
+            elif kind < prose + (1 - prose) * 0.7:
+                parts.append(self.table())
+            elif kind < prose + (1 - prose) * 0.78:
+                parts.append(self.element("figure", "<img src=x>" + self.element("figcaption", self.text(12))))
             else:
-                parts.append(self.element(self.pick(("h2", "h3", "blockquote", "pre", "div", "figcaption")), self.text(15)))
+                parts.append(self.element(self.pick(("h2", "h3", "blockquote", "pre", "div", "hr")), self.text(15)))
         return "".join(parts)
 
     def side(self, kind: str) -> str:
         names, words = SIDE[kind]
         name = self.pick(names.split("|"))
         if kind in ("menu", "sidebar", "share") and self.rng.random() < 0.8:
-            links = [self.element("a href=x", self.text(3, words)) for _ in range(int(self.rng.integers(1, 9)))]
+            most = self.pick((3, 3, 3, 8))
+            links = [self.linked(self.text(most, words)) for _ in range(int(self.rng.integers(1, 9)))]
             inner = "".join(self.element("li", x) for x in links)
             inner = inner if name.startswith("ul") else self.element("ul", inner)
         else:
@@ -86,8 +129,18 @@ class PageWriter:
         before = [self.side(k) for k in sides if k not in ("footer", "comments") and self.rng.random() < 0.6]
         after = [self.side(k) for k in sides if k not in ("header", "menu") and self.rng.random() < 0.6]
         inside = self.side(self.pick(("advert", "share", "sidebar", "comments", "form"))) if self.rng.random() < 0.3 else ""
-        main = self.element(self.pick(MAIN), self.article() + inside + (self.article() if inside and self.rng.random() < 0.5
-                                                                      else ""), " data-main")
+        article = self.article() + inside + (self.article() if inside and self.rng.random() < 0.5 else "")
+        if self.rng.random() < 0.12:
+            return "<html><body>" + self.laid_out(before, article, after) + "</body></html>"
+        main = self.element(self.pick(MAIN), article, " data-main")
         if self.rng.random() < 0.3:
             main = self.element(self.pick(("div class=wrapper", "div id=page", "main", "div class=container")), main)
         return "<html><body>" + "".join(before) + main + "".join(after) + "</body></html>"
+
+    def laid_out(self, before: list[str], article: str, after: list[str]) -> str:
+        """A page whose parts stand in the cells of one table."""
+        cells = [self.element("td", x) for x in before] + [
+            self.element(self.pick(("td", "td", "td class=content", "td valign=top")), article, " data-main")] + [
+            self.element("td", x) for x in after]
+        rows = [self.element("tr", c) for c in cells] if self.rng.random() < 0.5 else [self.element("tr", "".join(cells))]
+        return self.element(self.pick(("table", "table width=100%", "table class=layout")), "".join(rows))
