@@ -25,7 +25,7 @@ from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import (AMOUNT_COLUMNS, conform_export, enrich_lines, published_enriched,
                                          published_store, write_order_store)
 from marginflow.operators.merged_table import MergedTable
-from marginflow.plans import audit, marketing, orders, period, pnl, profitability, purchase, reconcile, windows
+from marginflow.plans import audit, history, marketing, orders, period, pnl, profitability, purchase, reconcile, windows
 from marginflow.plans.dashboard import write_dashboard
 from marginflow.rules import DEFAULT_RULES, ShopRules
 from marginflow.session import run_dir, shared_dir
@@ -217,6 +217,21 @@ def campaign_giveaways(spark: SparkSession, folder: str) -> DataFrame:
     return audit.campaign_giveaways(enriched_lines(spark, folder))
 
 
+def profit_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's profit change from month to month by volume, price and cost."""
+    return history.profit_change_drivers(enriched_lines(spark, folder))
+
+
+def purchase_guide_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchase guide's projections for past months against what then sold."""
+    return history.purchase_guide_backtest(enriched_lines(spark, folder))
+
+
+def kit_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy together, with the profit of these orders."""
+    return history.kit_candidates(enriched_lines(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Single-rule views over the sales export, one row per landed line.
 
@@ -225,6 +240,11 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
 
+def post_close_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose revenue changed after their month was closed."""
+    return history.post_close_adjustments(_export(spark, folder))
+
+
 def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The export's eight money and quantity columns read as numbers."""
     return _export(spark, folder).selectExpr(

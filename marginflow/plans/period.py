@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.operators.materialize import materialize
-from marginflow.plans.pnl import is_pl
+from marginflow.plans.pnl import PNL_COLUMNS, _pnl_finish, is_pl
 
 DAY_KEYS = ("sku", "sku_name", "category", "brand", "day")
 
@@ -42,38 +42,40 @@ def day_window(groups: DataFrame, lo: int, hi: int) -> DataFrame:
     return groups.where(keep_all | F.col("day").between(lo, hi))
 
 
-def order_day_groups(enriched: DataFrame) -> DataFrame:
-    """All lines (gifts included) summed per order and day: P&L sums, the
-    giveaway cost and whether the group holds any P&L line."""
+def day_set_groups(enriched: DataFrame) -> DataFrame:
+    """All lines (gifts included) summed by the set of days on which their order has
+    lines, and by day; ``orders`` counts the orders with that set.
+
+    The set is a bit mask.  Nearly all orders have one day, so the saved table
+    stays small however many orders there are, and still tells how many
+    different orders any range of days holds.
+    """
     pl = is_pl()
     giveaway = pl & (F.col("net") == 0) & (F.col("cost") > 0)
-    return materialize(
-        enriched.groupBy("order_id", "day").agg(
-            F.sum(F.when(pl, F.col("gross"))).alias("gross"),
-            F.sum(F.when(pl, F.col("net"))).alias("net"),
-            F.sum(F.when(pl, F.col("cost"))).alias("cost"),
-            F.sum(F.when(giveaway, F.col("cost"))).alias("giveaway"),
-            F.max(pl).alias("has_pl"),
-        )
-    )
+    by_day = enriched.groupBy("order_id", "day").agg(
+        F.sum(F.when(pl, F.col("gross"))).alias("gross"), F.sum(F.when(pl, F.col("net"))).alias("net"),
+        F.sum(F.when(pl, F.col("cost"))).alias("cost"), F.sum(F.when(giveaway, F.col("cost"))).alias("giveaway"),
+        F.max(pl).alias("has_pl"))
+    sums = ("gross", "net", "cost", "giveaway")
+    orders = by_day.groupBy("order_id").agg(  # at most 32 days each
+        F.bit_or(F.expr("shiftleft(1L, day)")).alias("days"), F.collect_list(F.struct("day", *sums, "has_pl")).alias("each"))
+    return materialize(orders.select("days", F.explode("each").alias("x")).select("days", "x.*").groupBy("days", "day").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("has_pl").alias("has_pl"), F.count("*").alias("orders")))
 
 
 def period_pnl_summary(enriched: DataFrame, lo: int, hi: int) -> DataFrame:
-    """P&L of the period's lines in one pass over the lines: the (order, day)
-    groups give the P&L days for the slider rule and, once filtered, the sums,
-    the distinct orders and the largest kept P&L day."""
-    from marginflow.plans.pnl import PNL_COLUMNS, _pnl_finish
-
-    groups = order_day_groups(enriched)
+    """P&L of the period's lines in one pass over the lines: the saved groups
+    give the P&L days for the slider rule and, once filtered, the sums, the
+    distinct orders and the largest kept P&L day."""
+    groups = day_set_groups(enriched)
     days = groups.where("has_pl").agg(F.struct(
         F.count_distinct("day").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")
     ).alias("d")).scalar()
     keep_all = (days["n"] < 2) | ((F.lit(lo) == days["lo"]) & (F.lit(hi) == days["hi"]))
-    kept = groups.where(keep_all | F.col("day").between(lo, hi))
-    agg = kept.agg(
-        F.sum("gross").alias("_gross"), F.sum("net").alias("_net"), F.sum("cost").alias("_cost"),
-        F.sum("giveaway").alias("_giveaway"), F.count_distinct("order_id").alias("orders"),
-        F.max(F.when(F.col("has_pl"), F.col("day"))).alias("_max_day"),
-    )
+    kept = groups.where(keep_all | F.col("day").between(lo, hi)).groupBy("days").agg(
+        *[F.sum(c).alias(f"_{c}") for c in ("gross", "net", "cost", "giveaway")], F.max("orders").alias("orders"),
+        F.max(F.when(F.col("has_pl"), F.col("day"))).alias("_max_day"))
+    agg = kept.agg(*[F.sum(c).alias(c) for c in ("_gross", "_net", "_cost", "_giveaway")],
+                   F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.max("_max_day").alias("_max_day"))
     return _pnl_finish(agg).select(F.lit(lo).cast("int").alias("lo"), F.lit(hi).cast("int").alias("hi"),
                                    *PNL_COLUMNS)

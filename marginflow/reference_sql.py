@@ -50,6 +50,10 @@ QUERIES = {
     "monthly_pnl": ("plans/monthly_pnl.sql", "enriched"),
     "cost_source_mix": ("plans/cost_source_mix.sql", "enriched"),
     "uncosted_products": ("plans/uncosted_products.sql", "enriched"),
+    "post_close_adjustments": ("plans/post_close_adjustments.sql", "enriched"),
+    "profit_change_drivers": ("plans/profit_change_drivers.sql", "enriched"),
+    "purchase_guide_backtest": ("plans/purchase_guide_backtest.sql", "enriched"),
+    "kit_candidates": ("plans/kit_candidates.sql", "enriched"),
     "campaign_giveaways": ("plans/campaign_giveaways.sql", "enriched"),
     "channel_performance": ("plans/channel_performance.sql", "enriched"),
     "pnl_summary": ("plans/pnl_summary.sql", "report"),
@@ -102,7 +106,7 @@ def query_sql(name: str) -> str:
         ctes.append("report_lines AS (SELECT * FROM enriched)")
     if reads in ("report", "period"):
         ctes.append(_read("plans/report_ctes.sql"))
-    return "WITH " + ",\n".join(ctes) + "\n" + final
+    return "WITH " + ",\n".join(ctes) + "\n" + final  # a query may add steps of its own
 
 
 def all_queries() -> dict[str, str]:

@@ -1,5 +1,6 @@
 """The unit-cost cascade, step by step, on made-up cost tables."""
 
+from marginflow.operators import broadcast
 from marginflow.operators.cost_tables import build_cost_tables
 from marginflow.operators.costing import attach_costs, cost_lookups
 
@@ -40,3 +41,17 @@ def test_kit_file_dirty_header(spark):
                               'KIT-1 ,FATURAMENTO,"60,00"', "", 'KIT-2,AVARIA,"5,00"', 'KIT-1,FATURAMENTO,"61,50"'])
     costs = build_cost_tables(ledger(spark, []), lines, promo_sheet(spark, []), overrides(spark, []))
     assert {r["sku"]: float(r["unit_cost"]) for r in costs.kits.collect()} == {"KIT-1": 61.5}
+
+
+def test_large_files_are_measured_before_a_join_shuffles(spark, tmp_path):
+    spark.range(300_000).selectExpr("CAST(id AS string) AS code", "id AS cost").write.parquet(f"{tmp_path}/codes")
+    codes = spark.read.parquet(f"{tmp_path}/codes")
+    size = broadcast.measured_bytes(codes)
+    assert 300_000 * 96 < size < 300_000 * 110
+    assert broadcast.estimated_bytes(codes) * broadcast.MEMORY_PER_FILE_BYTE > size
+
+    def is_broadcast(most: int) -> bool:
+        plan = codes.alias("a").join(broadcast.bounded_broadcast(codes, most).alias("b"), "code")
+        return "ResolvedHint" in plan._jdf.queryExecution().analyzed().toString()
+
+    assert is_broadcast(size) and not is_broadcast(size - 1)
