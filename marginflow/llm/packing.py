@@ -7,6 +7,8 @@ island's best packing migrates to the next one.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -50,26 +52,53 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> float:
     return float((full**2).mean() - len(full)) if len(full) else 0.0
 
 
+def exchange(lengths: np.ndarray, bins: np.ndarray, loose: list[int], free: list[int]) -> list[int]:
+    """Puts longer loose items in place of shorter packed ones where a bin then fills up; returns what is loose then.
+
+    Full bins stay as they are.
+    """
+    loose = sorted(loose, key=lengths.__getitem__)
+    sizes = lengths[loose].tolist()
+    room = np.array(free)
+    some = np.flatnonzero((bins >= 0) & (room[bins] > 0))
+    for item in some[np.argsort(room[bins[some]], kind="stable")].tolist():
+        b, own = int(bins[item]), int(lengths[item])
+        at = bisect_right(sizes, own + free[b]) - 1
+        if free[b] and at >= 0 and sizes[at] > own:
+            other = loose.pop(at)
+            free[b] -= sizes.pop(at) - own
+            bins[other], bins[item] = b, -1
+            at = bisect_right(sizes, own)
+            sizes.insert(at, own)
+            loose.insert(at, item)
+    return loose
+
+
 def crossover(lengths: np.ndarray, host: np.ndarray, guest: np.ndarray, capacity: int,
               rng: np.random.Generator) -> np.ndarray:
     """Injects some of the guest's best-filled bins whole into the host.
 
-    Host bins that hold an injected item again are dissolved, and their other
-    items are displaced and best-fitted, longest first.
+    Host bins that hold an injected item again are dissolved, as are some of
+    the worst-filled ones.  Displaced items first change places with shorter
+    ones where that fills a bin, and are then best-fitted, longest first.
     """
     filled = fills(lengths, guest)
-    best = np.flatnonzero(filled >= np.quantile(filled, rng.uniform(0.5, 0.9)))
+    few = max(1, len(filled) // 50)
     chosen = np.zeros(len(filled), bool)
-    chosen[best[rng.random(len(best)) < 0.5]] = True
+    chosen[rng.choice(np.flatnonzero(filled >= np.quantile(filled, 0.5)), few)] = True
     injected = chosen[guest]
     dissolved = np.zeros(host.max() + 1, bool)
     dissolved[host[injected]] = True
+    own = fills(lengths, host)
+    dissolved[np.argsort(own + rng.uniform(0, capacity / 50, len(own)))[:few]] = True
     displaced = np.flatnonzero(dissolved[host] & ~injected)
     child = np.where(injected, guest + len(dissolved), host)
     placed = np.ones(len(host), bool)
     placed[displaced] = False
     _, child[placed] = np.unique(child[placed], return_inverse=True)
+    child[displaced] = -1
     free = (capacity - np.bincount(child[placed], lengths[placed])).astype(int).tolist()
+    displaced = np.array(exchange(lengths, child, displaced.tolist(), free), int)
     best_fit(lengths, displaced[np.argsort(-lengths[displaced], kind="stable")], capacity, child, free)
     return child
 
@@ -113,7 +142,7 @@ def _islands(rows: DataFrame, capacity: int, seed: int, population: int, generat
 
 
 def pack(pieces: DataFrame, capacity: int, block_items: int = 4000, islands: int = 2, rounds: int = 2,
-         population: int = 4, generations: int = 12, seed: int = 3) -> DataFrame:
+         population: int = 4, generations: int = 40, seed: int = 3) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens (column ``length``).
 
     Offsets in a sequence are gapless from 0.  A piece that fills a sequence

@@ -25,6 +25,7 @@ NEAR_COSINE = 0.93
 PASSAGE_WORDS = 25
 SHARDS = 40
 ROW_BYTES = 16  # stored with each text
+SHARD_COLUMNS = {"size", "shard", "old_shard", "slot", "file_shard", "file_row"}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,11 +74,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces that fit a sequence; the tokenizer's files are in ``TOKENIZER_DIR``."""
+    files = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return tokens.token_pieces(docs, f"{files}.tiktoken", tokens.added_tokens(f"{files}.json"), SEQUENCE_TOKENS,
+                               END_TOKEN, keep=["doc_id"])
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens go when all are packed into sequences; token ids as a checksum."""
-    pieces = tokens.token_pieces(read(spark, folder, "documents"),
-                                 os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"),
-                                 SEQUENCE_TOKENS, END_TOKEN, keep=["doc_id"])
+    pieces = document_pieces(read(spark, folder, "documents"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -143,11 +149,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Moves all documents to new shards of near-equal bytes and lists them as the shards' files hold them.
 
-    A document's old shard is that of its file.
+    A document's old shard is that of its file.  Where the documents have a
+    column of a name that the shards use, it is stored with ``_given`` behind it.
     """
+    docs = read(spark, folder, "documents")
+    docs = docs.withColumnsRenamed({c: f"{c}_given" for c in docs.columns if c in SHARD_COLUMNS})
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = (F.octet_length(text) + ROW_BYTES).cast("long").alias("size")
-    rows = read(spark, folder, "documents").select(
+    rows = docs.select(
         "*", size, (F.crc32(F.col("_metadata.file_name").cast("binary")) % SHARDS).alias("file_shard"),
         F.struct("_metadata.file_path", "_metadata.row_index").alias("file_row"))
     placed = resharding.reshard(rows, F.col("file_shard"), SHARDS, F.col("file_row"))

@@ -104,8 +104,9 @@ def reshard(rows: DataFrame, current: Column, shards: int, row_key: Column | Non
         list(zip(*(blocks[c].tolist() for c in ("old_shard", "_block", "shard", "first", "file")))),
         "old_shard int, _block int, shard int, _first long, _file long")
     # Blocks are whole within a file, so rows move once, both to be numbered and to be written.
+    files = 2 * len(blocks[["shard", "file"]].drop_duplicates())  # twice as many tasks, so that few get several
     in_block = Window.partitionBy("shard", "_file", "old_shard", "_block").orderBy("_row")
-    return (rows.join(F.broadcast(table), ["old_shard", "_block"]).repartition("shard", "_file")
+    return (rows.join(F.broadcast(table), ["old_shard", "_block"]).repartition(max(files, 1), "shard", "_file")
             .withColumn("slot", F.row_number().over(in_block) - 1 + F.col("_first"))
             .drop("_row", "_block", "_first", "_file"))
 

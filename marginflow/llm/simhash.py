@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame, words_each: int, max_bits: int, key: str =
     linked = roots.join(distinct, F.col("node") == F.col("fingerprint"))
     named = (linked.join(linked.groupBy("root").agg(F.min("first").alias("component_id")), "root")
              .select("fingerprint", "component_id"))
-    groups = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id"))
+    # Saved, so that the join below is free to split a fingerprint that very many documents share.
+    groups = save_table(distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first").alias("component_id")), "groups")
     return prints.join(groups, "fingerprint").select(key, "fingerprint", "component_id")

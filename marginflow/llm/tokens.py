@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import json
 import re
 from array import array
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +19,27 @@ CACHED_WORDS = 300_000
 PIECES = "piece int, start long, length long, ids binary"
 
 
-def encoder(ranks_file: str) -> Callable[[str], bytes]:
+def added_tokens(tokenizer_file: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, such as marks of a text's end, with their ids."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def encoder(ranks_file: str, added: dict[str, int]) -> Callable[[str], bytes]:
     """Encodes a text with a byte-level BPE rank file to little-endian unsigned 32-bit ids.
 
     A token never holds a space behind another character, so a text without
     doubled white space is encoded word by word, and words are remembered.
-    Special tokens' names in a text are ordinary text.
+    Where a text holds the name of an ``added`` token, that token's id stands.
     """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    doubled = re.compile(r"\s\s")
+    every = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={t: r for t, r in ranks.items()
+                                                                      if r not in added.values()}, special_tokens=added)
+    encode = partial(every.encode, allowed_special="all")
+    whole = re.compile("|".join([r"\s\s", "\0", *map(re.escape, added)]))
 
     class Words(dict):
         def __missing__(self, word: str) -> bytes:
@@ -41,14 +51,14 @@ def encoder(ranks_file: str) -> Callable[[str], bytes]:
     words = Words()
 
     def run(text: str) -> bytes:
-        if "\0" in text or doubled.search(text):
+        if whole.search(text):
             return array("I", encode(text)).tobytes()
         return b"".join(map(words.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
     return run
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, most: int, end_id: int, keep: list[str]) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, added: dict[str, int], most: int, end_id: int, keep: list[str]) -> DataFrame:
     """One row per piece of each document: its columns ``keep``, piece, start, length and ids.
 
     A document's ids end with ``end_id``; null and empty texts have only that.
@@ -58,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, most: int, end_id: int, keep:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encode = encoder(ranks_file)
+        encode = encoder(ranks_file, added)
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)

@@ -11,13 +11,15 @@ from marginflow.llm import packing, tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = ["", None, " ", "a", "don't  stop\n\n now\t\tx", "trailing \n", "é ü ñ — “quote” 123 4567", "\0 nul \0", "x" * 4000,
-       "word " * 3000, "a   b c", "line.\nNext line's end. ", "  lead", "日本語 テスト 😀 😀😀"]
+       "word " * 3000, "a   b c", "line.\nNext line's end. ", "  lead", "日本語 テスト 😀 😀😀",
+       "one<|endoftext|>two <|endoftext|>", "<|endoftext|>", "<|endoftext", "a <|END|> b"]
 
 
 @pytest.fixture(scope="module")
 def pieces(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    return tokens.token_pieces(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", 1024, 2, ["doc_id"]).collect()
+    return tokens.token_pieces(docs, f"{FOLDER}/byte_bpe_50k.tiktoken",
+                               tokens.added_tokens(f"{FOLDER}/byte_bpe_50k.json"), 1024, 2, ["doc_id"]).collect()
 
 
 def test_pieces_join_to_the_ids_of_the_whole_text(pieces):
@@ -55,3 +57,14 @@ def test_genetic_steps_keep_all_items_and_never_lose_the_best():
 
 def test_no_pieces(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long"), 1024).count() == 0
+
+
+def test_genetic_steps_beat_best_fit_where_it_fails():
+    """Triples that fill a sequence exactly: best-fit takes the wrong partners for many."""
+    rng = np.random.default_rng(2)
+    a, b = rng.integers(200, 420, (2, 400))
+    lengths = rng.permutation(np.concatenate([a, b, 1024 - a - b]))
+    best_fit = packing.evolve(lengths, [], 1024, rng, 1, 0).max() + 1
+    evolved = packing.evolve(lengths, [], 1024, rng, 4, 40)
+    assert packing.fills(lengths, evolved).max() <= 1024 and len(evolved) == 1200
+    assert best_fit >= 1.03 * 400 and evolved.max() + 1 < 400 + 0.5 * (best_fit - 400)
