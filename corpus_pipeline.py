@@ -8,13 +8,11 @@ A null text counts as empty.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import packing, personal_data, quality_rules, simhash, source_mix, tokens
-from marginflow.llm.queries import END_TOKEN, SEQUENCE_TOKENS, read
+from marginflow.llm import packing, personal_data, quality_rules, simhash, source_mix
+from marginflow.llm.queries import SEQUENCE_TOKENS, document_pieces, read
 from marginflow.llm.tables import save_table
 
 
@@ -57,8 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents' token ids into training sequences: one row per piece, with its place and ids."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(tokens.token_pieces(docs, ranks, SEQUENCE_TOKENS, END_TOKEN, keep=["doc_id"]), SEQUENCE_TOKENS)
+    return packing.pack(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
