@@ -7,7 +7,6 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,8 @@ def encoder(ranks_file: str, added: dict[str, int]) -> Callable[[str], bytes]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     every = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={t: r for t, r in ranks.items()
                                                                       if r not in added.values()}, special_tokens=added)
-    encode = partial(every.encode, allowed_special="all")
-    whole = re.compile("|".join([r"\s\s", "\0", *map(re.escape, added)]))
+    encode = every.encode_ordinary
+    doubled = re.compile(r"\s\s")
 
     class Words(dict):
         def __missing__(self, word: str) -> bytes:
@@ -51,7 +50,9 @@ def encoder(ranks_file: str, added: dict[str, int]) -> Callable[[str], bytes]:
     words = Words()
 
     def run(text: str) -> bytes:
-        if whole.search(text):
+        if any(name in text for name in added):
+            return array("I", every.encode(text, allowed_special="all")).tobytes()
+        if "\0" in text or doubled.search(text):
             return array("I", encode(text)).tobytes()
         return b"".join(map(words.__getitem__, text.replace(" ", "\0 ").split("\0")))
 

@@ -65,6 +65,6 @@ def test_genetic_steps_beat_best_fit_where_it_fails():
     a, b = rng.integers(200, 420, (2, 400))
     lengths = rng.permutation(np.concatenate([a, b, 1024 - a - b]))
     best_fit = packing.evolve(lengths, [], 1024, rng, 1, 0).max() + 1
-    evolved = packing.evolve(lengths, [], 1024, rng, 4, 40)
+    evolved = packing.evolve(lengths, [], 1024, rng, 4, 12)
     assert packing.fills(lengths, evolved).max() <= 1024 and len(evolved) == 1200
     assert best_fit >= 1.03 * 400 and evolved.max() + 1 < 400 + 0.5 * (best_fit - 400)
