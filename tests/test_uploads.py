@@ -8,6 +8,7 @@ import pytest
 from marginflow import jobs
 from marginflow.plans import profitability
 from marginflow.sources import uploads
+from marginflow.sources.snapshot import read_snapshot
 from marginflow.sources.tables import CSV_LINES, ORDER_DOCS
 
 from helpers import order_lines
@@ -54,7 +55,7 @@ def test_sales_files_are_loaded_once(spark, folder):
 def test_each_stock_file_is_its_own_ledger(spark, folder):
     rows = {tuple(r) for r in jobs.stock_csv_ingest(spark, folder, target=f"{folder}/stock").collect()}
     assert rows == {("old.csv", "A1", 10.0, 4.0, ""), ("new.csv", "A1", 13.0, 8.0, "Alfa"), ("new.csv", "", 2.0, 1.0, "Alfa")}
-    brands = {(r["brand"], float(r["available"])) for r in spark.read.parquet(f"{folder}/stock/current/brands").collect()}
+    brands = {(r["brand"], float(r["available"])) for r in read_snapshot(spark, f"{folder}/stock")["brands"].collect()}
     assert brands == {("Alfa", 8.0), ("Beta", 1.0)}
 
 
