@@ -8,6 +8,8 @@ keeps every column that any source or file has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.functions.amounts import AMOUNT, parse_amount_sql
@@ -54,6 +56,11 @@ def document_versions(docs: DataFrame) -> DataFrame:
     return _versions(lines.drop("ingested_at"), "document")
 
 
+def together(*versions: DataFrame) -> DataFrame:
+    """Lines of several sources for one merge, which moves each line once; columns that a source lacks are null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), versions)
+
+
 def typed_lines(stored: DataFrame) -> DataFrame:
     """Stored lines as line enrichment reads them."""
     landed = [c for c in ("ingested_at", "landed_at") if c in stored.columns]

@@ -17,6 +17,10 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def versions_of(spark, root):
+    return order_store.order_table(spark, root).snapshot()[0]
+
+
 def test_order_store_rerun_replaces(spark, data_dir):
     folder = f"{data_dir}/odd"
     typed = conform_export(read_table(spark, folder, "order_lines"))
@@ -106,6 +110,7 @@ def test_live_dashboard_resumes_and_counts_nothing_twice(spark, data_dir):
     folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
     first = jobs.live_dashboard(spark, folder, store=store).collect()
     assert len(first) == 19
+    assert versions_of(spark, f"{store}/lines") <= 3  # files with the export, documents, and parts joined once at most
     assert sorted(jobs.live_dashboard(spark, folder, store=store).collect()) == sorted(first)
     unified = jobs.unified_order_store(spark, folder)
     assert same_rows(unified, order_store.published_orders(order_store.order_table(spark, f"{store}/lines").current()))
