@@ -94,6 +94,7 @@ def test_dashboard_from_saved_tables_equals_the_one_from_raw_inputs(spark, data_
 def test_uploaded_stock_costs_replace_only_the_saved_stock_costs(spark, data_dir):
     folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
     jobs.stored_dashboard(spark, folder, store=store)
+    assert versions_of(spark, f"{store}/lines") == 1
     before, reports = read_snapshot(spark, f"{store}/costs"), jobs.dashboard_from_store(spark, store).collect()
     uploaded = jobs.stock_csv_ingest(spark, folder, f"{store}/costs")
     after = {r["report"]: r for r in jobs.dashboard_from_store(spark, store).collect()}
