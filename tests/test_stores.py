@@ -1,6 +1,7 @@
 """Stores and snapshots: reruns replace, round trips keep every row."""
 
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import conform_export, enrich_lines, write_order_store
 from marginflow.plans import pnl, profitability
 from marginflow.sources.snapshot import SNAPSHOT_TABLES, read_snapshot, write_snapshot
-from marginflow.sources.tables import read_table
+from marginflow.sources.tables import SCHEMAS, read_table
 
 
 def same_rows(a, b):
@@ -76,6 +77,21 @@ def test_merging_in_pieces_or_again_gives_one_table(spark, data_dir):
     assert sources["document"]["landed"] == sources["document"]["rows"] and sources["document"]["price"] == 0
 
 
+def test_all_sources_fill_a_new_order_table_in_one_merge(spark):
+    folder, store = (tempfile.mkdtemp(prefix="store-test-") for _ in range(2))
+    # Made-up orders: A comes from a file and the export, B from a document alone.
+    rows = {"order_lines_csv": [(0, "f", "Order;Reference Code;Origin"), (1, "f", "A;X;Site"), (2, "f", "C;X;Site")],
+            "order_lines": [(0, "A", *[None] * (len(SCHEMAS["order_lines"]) - 2))],
+            "order_docs": [(0, datetime(2026, 1, 1), '{"orderId": "B", "items": [{"refId": "Y"}]}')]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    stored = {(r["order_id"], r["sku_raw"], r["source"], r["origin"])
+              for r in jobs.unified_order_store(spark, folder, store).collect()}
+    assert stored == {("A", "X", "upload", "Site"), ("C", "X", "upload", "Site"), ("A", "", "export", None),
+                      ("B", "Y", "document", None)}
+    assert versions_of(spark, store) == 1
+
+
 def test_dashboard_from_saved_tables_equals_the_one_from_raw_inputs(spark, data_dir):
     folder, store = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="store-test-")
     current = jobs.upsert_order_lines(spark, folder)
