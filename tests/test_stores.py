@@ -10,6 +10,7 @@ from marginflow.operators import order_store
 from marginflow.operators.costing import cost_lookups
 from marginflow.operators.enrich import conform_export, enrich_lines, write_order_store
 from marginflow.plans import pnl, profitability
+from marginflow.session import shared_dir
 from marginflow.sources.snapshot import SNAPSHOT_TABLES, read_snapshot, write_snapshot
 from marginflow.sources.tables import SCHEMAS, read_table
 
@@ -49,6 +50,8 @@ def test_dashboard_report_set(spark, data_dir):
     out = tempfile.mkdtemp(prefix="dashboard-test-") + "/reports"
     index = {r["report"]: r for r in jobs.dashboard_report_set(spark, folder, out=out).collect()}
     assert len(index) == 19 and index["pnl_summary"]["rows"] == 1
+    # The lines are saved by column, so that each report reads only its own.
+    assert spark.read.parquet(f"{shared_dir(spark)}/enriched-lines-*").select("net").count() > 0
     written = spark.read.parquet(index["pnl_summary"]["path"]).first()
     assert written == jobs.pnl_summary(spark, folder).first()
     products = spark.read.parquet(index["product_profitability"]["path"])
